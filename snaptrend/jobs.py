@@ -7,10 +7,25 @@ shared folder named by ``spark.checkpoint.dir`` and return what they wrote, read
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snaptrend.plans import boards, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs
+from snaptrend.session import run_folder
+from snaptrend.sinks.writers import replace_table
+from snaptrend.sources import manifest
+from snaptrend.sources.tables import Tables, read_table
+from snaptrend.streaming import ingest_stream
 
-from snaptrend.plans import boards, marts, reports
-from snaptrend.sources.tables import Tables
+# Defaults of the scheduled runs: the clock of the incremental runs (Seoul wall time), the backfill
+# day, the daily load window and load time, and the fixed full-load range.
+DEFAULT_NOW = datetime(2025, 1, 12, 20, 30, 0)
+DEFAULT_BACKFILL_DAY = date(2025, 1, 12)
+DEFAULT_LOAD_FROM, DEFAULT_LOAD_TO = date(2025, 1, 11), date(2025, 1, 12)
+DEFAULT_RUN_AT = datetime(2025, 1, 13, 0, 10, 0)
+FULL_LOAD_FROM, FULL_LOAD_TO = date(2024, 12, 30), date(2025, 1, 11)
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -144,3 +159,283 @@ def stream_game_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def natural_name_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boards.natural_name_board(popular_games(spark, tables_dir))
+
+
+
+# ---- raw files: silver transforms -------------------------------------------------------------
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_landings")
+
+
+def _ingest_rows(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> DataFrame:
+    result = ingest_plans.ingest(_raw(spark, tables_dir), spec, f"{run_folder(spark, spec.name)}/silver")
+    return result.rows.select(*spec.columns)
+
+
+def ingest_player_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_rows(spark, tables_dir, specs.PLAYER_COUNTS)
+
+
+def ingest_review_metas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_rows(spark, tables_dir, specs.REVIEW_METAS)
+
+
+def ingest_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_rows(spark, tables_dir, specs.DISCOUNTS)
+
+
+def ingest_live_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_rows(spark, tables_dir, specs.LIVE_STREAMS)
+
+
+def ingest_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_rows(spark, tables_dir, specs.TOP_CATEGORIES)
+
+
+def ingest_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_rows(spark, tables_dir, specs.VIDEO_STATS)
+
+
+def ingest_top_categories_snapshot_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = silver.prepare(_raw(spark, tables_dir), "twitch", "top_categories")
+    return silver.top_categories(files, rank_scope="snapshot").select(*specs.TOP_CATEGORIES.columns)
+
+
+def ingest_video_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = silver.prepare(_raw(spark, tables_dir), "youtube", "videos")
+    return silver.video_details(files).drop("file_path", "modified_at", "slot_date", "slot_hour")
+
+
+def ingest_player_counts_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = silver.prepare(_raw(spark, tables_dir), "steam", "players")
+    return silver.player_counts(files).select(
+        *specs.PLAYER_COUNTS.columns, F.col("file_path").alias("source_file"),
+        F.col("modified_at").alias("source_modified_at"),
+    )
+
+
+def ingest_game_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store images from detail documents; the image table is replaced in full."""
+    files = silver.prepare(_raw(spark, tables_dir), "steam", "details")
+    path = f"{run_folder(spark, 'game_images')}/app_images"
+    replace_table(silver.game_images(files).select("app_id", "header_image", "capsule_image", "capsule_imagev5",
+                                                   "ingested_at", "deleted_at"), path)
+    return spark.read.parquet(path)
+
+
+def _catalog(spark: SparkSession, tables_dir: str, lists: bool, name: str) -> DataFrame:
+    rows = silver.game_catalog(silver.catalog_files(_raw(spark, tables_dir)), lists=lists)
+    path = f"{run_folder(spark, name)}/catalog"
+    replace_table(rows, path)
+    return spark.read.parquet(path)
+
+
+def ingest_game_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _catalog(spark, tables_dir, False, "game_catalog")
+
+
+def ingest_game_catalog_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _catalog(spark, tables_dir, True, "game_catalog_lists")
+
+
+def slot_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.slot_manifest(_raw(spark, tables_dir))
+
+
+def file_collected_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.file_collected_at(_raw(spark, tables_dir))
+
+
+# ---- incremental runs and backfills -----------------------------------------------------------
+
+def _done_from_table(spark: SparkSession, tables_dir: str, spec: specs.TableSpec):
+    return ingest_plans.slots_of_times(read_table(spark, tables_dir, spec.name), spec.hourly)
+
+
+def pending_slots(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    spec = specs.PLAYER_COUNTS
+    candidates = ingest_plans.lookback_slots(spark, now, spec.hourly)
+    raw_slots = ingest_plans.raw_slot_files(_raw(spark, tables_dir), spec)
+    return ingest_plans.pending_slots(candidates, raw_slots, _done_from_table(spark, tables_dir, spec))
+
+
+def ingest_status_report(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    spec = specs.PLAYER_COUNTS
+    return ingest_plans.ingest_status_report(
+        _raw(spark, tables_dir), spec, f"{run_folder(spark, 'status')}/silver", now,
+        done=_done_from_table(spark, tables_dir, spec),
+    )
+
+
+def _incremental(spark: SparkSession, tables_dir: str, spec: specs.TableSpec, loaded: bool,
+                 now: datetime = DEFAULT_NOW, force: bool = False) -> DataFrame:
+    done = _done_from_table(spark, tables_dir, spec) if loaded else None
+    out = f"{run_folder(spark, 'incremental-' + spec.name)}/silver"
+    result = ingest_plans.incremental_ingest(_raw(spark, tables_dir), spec, out, now, done=done, force=force)
+    return result.rows.select(*spec.columns)
+
+
+def incremental_player_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _incremental(spark, tables_dir, specs.PLAYER_COUNTS, True)
+
+
+def incremental_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _incremental(spark, tables_dir, specs.REVIEW_METAS, True)
+
+
+def incremental_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _incremental(spark, tables_dir, specs.LIVE_STREAMS, True)
+
+
+def incremental_category_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded category table starts empty, so no slot is done yet."""
+    return _incremental(spark, tables_dir, specs.TOP_CATEGORIES, False)
+
+
+def incremental_video_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _incremental(spark, tables_dir, specs.VIDEO_STATS, True)
+
+
+def _backfill(spark: SparkSession, tables_dir: str, spec: specs.TableSpec,
+              start: date = DEFAULT_BACKFILL_DAY, end: date = DEFAULT_BACKFILL_DAY) -> DataFrame:
+    out = f"{run_folder(spark, 'backfill-' + spec.name)}/silver"
+    return ingest_plans.backfill(_raw(spark, tables_dir), spec, out, start, end).rows.select(*spec.columns)
+
+
+def backfill_player_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir, specs.PLAYER_COUNTS)
+
+
+def backfill_review_metas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir, specs.REVIEW_METAS)
+
+
+def backfill_live_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir, specs.LIVE_STREAMS)
+
+
+def backfill_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir, specs.TOP_CATEGORIES)
+
+
+def backfill_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir, specs.VIDEO_STATS)
+
+
+# ---- loads ------------------------------------------------------------------------------------------
+
+def _target(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> DataFrame:
+    """The loaded table; the category table is not stored yet and starts empty."""
+    if spec is specs.TOP_CATEGORIES:
+        from snaptrend.schemas import with_ingested
+
+        return spark.createDataFrame([], with_ingested(spec.schema))
+    return read_table(spark, tables_dir, spec.name)
+
+
+def _load(spark: SparkSession, tables_dir: str, spec: specs.TableSpec, folder: str,
+          from_date: date = DEFAULT_LOAD_FROM, to_date: date = DEFAULT_LOAD_TO, run_at: datetime = DEFAULT_RUN_AT,
+          null_safe: bool = False, dedupe: bool = False) -> loads.LoadResult:
+    return loads.load_from_raw(
+        _raw(spark, tables_dir), _target(spark, tables_dir, spec), spec, from_date, to_date, run_at,
+        f"{folder}/silver/{spec.name}", f"{folder}/loaded/{spec.name}", null_safe=null_safe, dedupe=dedupe,
+    )
+
+
+def load_player_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, specs.PLAYER_COUNTS, run_folder(spark, "load")).table
+
+
+def load_review_metas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, specs.REVIEW_METAS, run_folder(spark, "load")).table
+
+
+def load_live_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, specs.LIVE_STREAMS, run_folder(spark, "load")).table
+
+
+def load_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, specs.TOP_CATEGORIES, run_folder(spark, "load")).table
+
+
+def load_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, specs.VIDEO_STATS, run_folder(spark, "load")).table
+
+
+def load_tables_full_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "full-load")
+    results = {
+        spec.name: _load(spark, tables_dir, spec, folder, FULL_LOAD_FROM, FULL_LOAD_TO) for spec in specs.LOADED_SPECS
+    }
+    return loads.load_report(results)
+
+
+def merge_new_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replay-safe player load: batch repeats collapse and NULL keys match NULL keys."""
+    return _load(spark, tables_dir, specs.PLAYER_COUNTS, run_folder(spark, "load-replay-safe"),
+                 null_safe=True, dedupe=True).table
+
+
+# ---- mart refreshes -----------------------------------------------------------------------------------
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    summary = stream_game_summary(spark, tables_dir)
+    view_trend = video_view_trend(spark, tables_dir)
+    computed = {
+        "player_overview": player_overview(spark, tables_dir),
+        "popular_games": popular_games(spark, tables_dir),
+        "top_rated_games": top_rated_games(spark, tables_dir),
+        "stream_game_summary": summary,
+        "stream_overview": marts.stream_overview(summary),
+        "video_view_trend": view_trend,
+        "video_like_trend": video_like_trend(spark, tables_dir),
+        "video_overview": marts.video_overview(view_trend),
+    }
+    return refresh.append_marts(spark, computed, f"{run_folder(spark, 'marts')}")
+
+
+def popular_games_rerun_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'marts')}/popular_games"
+    return refresh.write_mart_rerun_safe(popular_games(spark, tables_dir), path)
+
+
+# ---- end to end -----------------------------------------------------------------------------------------
+
+def raw_to_player_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = _load(spark, tables_dir, specs.PLAYER_COUNTS, run_folder(spark, "raw-to-report")).table
+    overview = marts.player_overview(merged, read_table(spark, tables_dir, "app_names"))
+    return reports.player_growth_report(overview)
+
+
+def raw_to_stream_game_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = _load(spark, tables_dir, specs.LIVE_STREAMS, run_folder(spark, "raw-to-board")).table
+    return boards.stream_game_board(marts.stream_game_summary(merged))
+
+
+# ---- streams --------------------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> DataFrame:
+    """Streams the landed raw files once each into a copy of the loaded table kept in the run folder."""
+    folder = run_folder(spark, "stream-" + spec.name)
+    target_path = f"{folder}/loaded/{spec.name}"
+    replace_table(read_table(spark, tables_dir, spec.name), target_path)
+    landing = ingest_stream.read_landing_table_stream(spark, tables_dir, "raw_landings.parquet")
+    query = ingest_stream.start_ingest_stream(
+        landing, spec, target_path, f"{folder}/checkpoint",
+        slot_metadata=lambda: _raw(spark, tables_dir).select("file_path", "modified_at"),
+    )
+    query.awaitTermination()
+    return spark.read.schema(loads.with_ingested(spec.schema)).parquet(target_path)
+
+
+def stream_ingest_player_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir, specs.PLAYER_COUNTS)
+
+
+def stream_ingest_live_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir, specs.LIVE_STREAMS)
+
+
+def stream_ingest_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream(spark, tables_dir, specs.VIDEO_STATS)

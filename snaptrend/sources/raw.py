@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrend.functions.timefns import hours, instant_to_utc, slot_start, stamp_from_name, utc_to_seoul
+from snaptrend.functions.timefns import instant_to_utc, slot_start, stamp_from_name, utc_to_seoul
 from snaptrend.operators.joins import broadcast_if_small
 
 # Raw kinds landed once per hour folder; every other kind lands in day folders.
@@ -32,25 +32,21 @@ def read_raw_files(spark: SparkSession, root: str, globs: Iterable[str] = ("*/*/
     parallelism comes from the number of files.
     """
     root = root.rstrip("/")
-    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", root) + "/"
-    paths = [f"{root}/{g}" for g in globs]
-    df = (
-        spark.read.option("recursiveFileLookup", "false")
-        .text(paths, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("_abs"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-            F.col("value").alias("content"),
-        )
-    )
-    start = F.instr(F.col("_abs"), root_path) + F.lit(len(root_path))
+    df = spark.read.text([f"{root}/{g}" for g in globs], wholetext=True)
     return df.select(
-        F.col("_abs").substr(start, F.length("_abs")).alias("file_path"),
-        instant_to_utc(F.col("_mtime")).alias("modified_at"),
-        F.col("content"),
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        instant_to_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
+        F.col("value").alias("content"),
     )
 
 
+def relative_path(absolute: Column, root: str) -> Column:
+    """A file's path relative to ``root`` (scheme and authority of either side ignored)."""
+    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", root.rstrip("/")) + "/"
+    start = F.instr(absolute, root_path) + F.lit(len(root_path))
+    return absolute.substr(start, F.length(absolute))
+
+
 def with_slot(files: DataFrame) -> DataFrame:
     """Adds ``source, kind, slot_date, slot_hour, slot_folder, file_name, slot_start`` from the path.
 
@@ -126,7 +122,3 @@ def page_number(file_name: Column) -> Column:
     return F.when(text != "", text.cast("long"))
 
 
-__all__ = [
-    "HOURLY_KINDS", "read_raw_files", "with_slot", "raw_of_kind", "slot_newest_modified",
-    "with_collected_at", "collected_at_expr", "page_number", "hours",
-]
