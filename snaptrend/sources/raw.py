@@ -24,15 +24,18 @@ HOURLY_KINDS = ("players", "streams", "top_categories", "videos")
 SLOT_PATTERN = r"^([^/]+)/([^/]+)/(\d{4}-\d{2}-\d{2})/(?:(\d{2})/)?([^/]+)$"
 
 
-def read_raw_files(spark: SparkSession, root: str, globs: Iterable[str] = ("*/*/*/*", "*/*/*/*/*", "rawg/**/*.json")) -> DataFrame:
+def read_raw_files(spark: SparkSession, root: str, globs: Iterable[str] | None = None) -> DataFrame:
     """Reads raw documents under ``root`` as whole texts, one row per file.
 
-    ``globs`` are relative to ``root``; pass slot-specific globs (``steam/players/2025-01-12/0[4-8]/*``)
-    so that only the needed folders are listed and read. A multi-line JSON file cannot be split, so
-    parallelism comes from the number of files.
+    Without ``globs`` the whole tree is read. ``globs`` are relative to ``root``; pass slot-specific
+    ones (``steam/players/2025-01-12/0[4-8]/*``) so that only the needed folders are listed and read.
+    A multi-line JSON file cannot be split, so parallelism comes from the number of files.
     """
     root = root.rstrip("/")
-    df = spark.read.text([f"{root}/{g}" for g in globs], wholetext=True)
+    if globs is None:
+        df = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    else:
+        df = spark.read.text([f"{root}/{g}" for g in globs], wholetext=True)
     return df.select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         instant_to_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
