@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrend.plans import boards, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs
+from snaptrend.plans import boards, cross_platform, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs
 from snaptrend.session import run_folder
 from snaptrend.sinks.writers import replace_table
 from snaptrend.sources import manifest
@@ -439,3 +439,10 @@ def stream_ingest_live_streams(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_ingest_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream(spark, tables_dir, specs.VIDEO_STATS)
+
+
+# ---- cross-platform view ------------------------------------------------------------------------
+
+def cross_platform_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cross_platform.cross_platform_popularity(t.player_counts, t.app_names, t.live_streams, t.video_stats)
