@@ -28,30 +28,31 @@ def is_json_array_text(content: Column) -> Column:
     return F.coalesce(content.rlike(r"^\s*\["), F.lit(False))
 
 
+# The object test runs inside the generator expression (``transform``/``filter`` over the parsed
+# values), so every element is serialised once, and the ``_outer`` generators keep the optimizer
+# from copying the document parse into an inferred filter below the generator.
+
 def keyed_entries(files: DataFrame, entry_schema: StructType, key: str = "key", content: str = "content") -> DataFrame:
     """One row per top-level key whose value is an object, with the entry parsed as ``entry``.
 
-    A file that is not a JSON object gives nothing. ``explode_outer`` (followed by a key filter) is
-    used instead of ``explode`` so that the optimizer does not copy the document parse into an
-    inferred filter, which would parse every document twice.
+    A file that is not a JSON object gives nothing; repeated keys give one row each.
     """
     others = [c for c in files.columns if c != content]
-    exploded = files.select(*others, F.explode_outer(F.from_json(F.col(content), KEYED)).alias(key, "_value"))
-    return (
-        exploded.where(F.col(key).isNotNull())
-        .withColumn("_entry", object_json(F.col("_value")))
-        .where(F.col("_entry").isNotNull())
-        .select(*others, key, F.from_json("_entry", entry_schema).alias("entry"))
+    texts = F.transform_values(F.from_json(F.col(content), KEYED), lambda k, v: F.to_json(v))
+    objects = F.map_filter(texts, lambda k, v: v.startswith("{"))
+    exploded = files.select(*others, F.explode_outer(objects).alias(key, "_entry"))
+    return exploded.where(F.col("_entry").isNotNull()).select(
+        *others, key, F.from_json("_entry", entry_schema).alias("entry")
     )
 
 
 def _elements(files: DataFrame, array: Column, schema: StructType, content: str) -> DataFrame:
     others = [c for c in files.columns if c != content]
-    exploded = files.select(*others, F.posexplode_outer(array).alias("_pos", "_value"))
-    return (
-        exploded.withColumn("_element", object_json(F.col("_value")))
-        .where(F.col("_element").isNotNull())
-        .select(*others, (F.col("_pos") + 1).alias("position"), F.from_json("_element", schema).alias("element"))
+    tagged = F.transform(array, lambda v, i: F.struct((i + 1).alias("position"), F.to_json(v).alias("_element")))
+    objects = F.filter(tagged, lambda e: e["_element"].startswith("{"))
+    exploded = files.select(*others, F.inline_outer(objects))
+    return exploded.where(F.col("_element").isNotNull()).select(
+        *others, F.col("position").cast("long").alias("position"), F.from_json("_element", schema).alias("element")
     )
 
 
