@@ -51,7 +51,7 @@ def cross_platform_popularity(players: DataFrame, names: DataFrame, streams: Dat
     known = steam.select("game_key").unionByName(twitch.select("game_key")).distinct()
     max_words = known.agg(F.max(F.size(F.split("game_key", " ")))).scalar()
     mentions = (
-        _title_ngrams(latest_snapshot(videos.distinct()), F.coalesce(max_words, F.lit(0)))
+        _title_ngrams(latest_snapshot(videos).distinct(), F.coalesce(max_words, F.lit(0)))
         .join(known, "game_key", "left_semi")
         .dropDuplicates(["video_id", "game_key"])
     )

@@ -231,9 +231,13 @@ LIKE_TREND_COLUMNS = [
 
 
 def _video_pairs(videos: DataFrame, measure: str) -> DataFrame:
-    distinct = videos.distinct()
-    current = latest_snapshot(distinct)
-    prev = previous_snapshot(distinct).select(F.col("video_id").alias("_p_video"), F.col(measure).alias("_prev"))
+    # Whole-row repeats count once. The anchors do not change under de-duplication, so they are taken
+    # from the table itself and only the two snapshot slices are de-duplicated (not the whole history).
+    current = latest_snapshot(videos).distinct()
+    prev = (
+        previous_snapshot(videos).distinct()
+        .select(F.col("video_id").alias("_p_video"), F.col(measure).alias("_prev"))
+    )
     return current.join(prev, F.col("video_id") == F.col("_p_video"), "left")
 
 

@@ -74,7 +74,9 @@ def test_time_buckets_ignore_session_zone(spark, zone):
         r = df.select(timefns.hour_start(F.col("t")).alias("h"), timefns.minute_start(F.col("t")).alias("m"),
                       timefns.stamp_from_name(F.lit("x_2025-01-12_04-00-28.json")).alias("s"),
                       timefns.stamp_from_name(F.lit("x_2025-13-12_04-00-28.json")).alias("bad"),
-                      timefns.iso_instant_to_utc(F.lit("2025-01-10T09:00:01Z")).alias("p")).first()
+                      timefns.iso_instant_to_utc(F.lit("2025-01-10T09:00:01Z")).alias("p"),
+                      F.hour("t").alias("hour"), F.col("t").cast("date").alias("day")).first()
+        assert r.hour == 2 and str(r.day) == "2025-03-09"
         assert r.h == ts("2025-03-09 02:00:00") and r.m == ts("2025-03-09 02:59:00")
         assert r.s == ts("2025-01-12 04:00:28") and r.bad is None and r.p == ts("2025-01-10 09:00:01")
     finally:
