@@ -30,10 +30,15 @@ def previous_snapshot(df: DataFrame, ts: str = "collected_at") -> DataFrame:
     return df.where(F.col(ts) == previous_time(df, ts))
 
 
-def hour_window(df: DataFrame, anchor: Column, lag_hours: int = 0, ts: str = "collected_at") -> DataFrame:
-    """Rows in the clock hour of ``anchor - lag_hours`` as a half-open range, so it prunes like any range."""
-    start = hour_start(anchor - hours(lag_hours))
-    return df.where((F.col(ts) >= start) & (F.col(ts) < start + hours(1)))
+def hour_window(df: DataFrame, anchor_source: DataFrame, lag_hours: int = 0, ts: str = "collected_at") -> DataFrame:
+    """Rows of ``df`` in the clock hour of (newest ``ts`` of ``anchor_source``) minus ``lag_hours``.
+
+    The hour start is computed inside one scalar subquery, so the lower bound reaches the Parquet scan
+    as a pushed filter and older row groups are skipped; the upper bound is derived from the same
+    subquery.
+    """
+    lo = anchor_source.agg(hour_start(F.max(ts) - hours(lag_hours))).scalar()
+    return df.where((F.col(ts) >= lo) & (F.col(ts) < lo + hours(1)))
 
 
 def snapshot_sequence(df: DataFrame, ts: str = "collected_at") -> DataFrame:

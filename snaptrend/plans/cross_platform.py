@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrend.functions.text import match_name
-from snaptrend.operators.snapshots import hour_window, latest_snapshot, newest_time
+from snaptrend.operators.snapshots import hour_window, latest_snapshot
 
 COLUMNS = ["game_key", "game_name", "steam_player_count", "twitch_viewer_count", "twitch_stream_count",
            "youtube_video_count", "youtube_view_count", "platform_count", "steam_collected_at", "twitch_collected_at",
@@ -41,7 +41,7 @@ def cross_platform_popularity(players: DataFrame, names: DataFrame, streams: Dat
              F.max("collected_at").alias("steam_collected_at"))
     )
     twitch = (
-        hour_window(streams, newest_time(streams))
+        hour_window(streams, streams)
         .withColumn("game_key", match_name(F.col("game_name")))
         .where(F.col("game_key").isNotNull())
         .groupBy("game_key")

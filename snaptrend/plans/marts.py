@@ -160,8 +160,7 @@ def stream_game_summary(streams: DataFrame, min_viewers: int = 100, excluded: tu
     streamer is the busiest of the game's rows in the minute of the group's last row
     (``top_scope="snapshot"``: of the whole newest hour, unfiltered).
     """
-    anchor = newest_time(streams)
-    hour_rows = hour_window(streams, anchor)
+    hour_rows = hour_window(streams, streams)
     current = _qualifying(hour_rows, min_viewers, excluded, pattern)
     groups = current.groupBy("game_id", "game_name").agg(
         F.count("id").alias("total_streams"),
@@ -181,7 +180,7 @@ def stream_game_summary(streams: DataFrame, min_viewers: int = 100, excluded: tu
     else:
         raise ValueError(f"top_scope must be 'minute' or 'snapshot', not {top_scope!r}")
 
-    earlier = hour_window(streams, anchor, lag_hours)
+    earlier = hour_window(streams, streams, lag_hours)
     if symmetric:
         earlier = _qualifying(earlier, min_viewers, excluded, pattern)
     before = earlier.groupBy(F.col("game_id").alias("_b_game"), F.col("game_name").alias("_b_name")).agg(
@@ -209,7 +208,7 @@ def stream_overview(summary: DataFrame, latest: str = "exact") -> DataFrame:
     if latest == "exact":
         kept = latest_snapshot(positive)
     elif latest == "hour":
-        kept = hour_window(positive, newest_time(positive))
+        kept = hour_window(positive, positive)
     else:
         raise ValueError(f"latest must be 'exact' or 'hour', not {latest!r}")
     return kept.select(
