@@ -11,10 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snaptrend.functions.timefns import ntz
+from snaptrend.operators.joins import broadcast_if_small
 from snaptrend.operators.merge import new_rows
 from snaptrend.plans.ingest import date_range_filter, ingest
 from snaptrend.plans.specs import TableSpec
@@ -85,3 +87,50 @@ def load_report(results: dict[str, LoadResult]) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, batch_rows bigint, inserted_rows bigint, stamped_rows bigint, total_rows bigint"
     )
+
+
+PARTITION = "slot_date"
+
+
+def with_load_partition(df: DataFrame, ts: str = "collected_at") -> DataFrame:
+    """The loaded tables' partition column: the (Seoul) date of the collection time."""
+    return df.withColumn(PARTITION, F.col(ts).cast("date"))
+
+
+def load_in_place(batch: DataFrame, spec: TableSpec, table_path: str, run_at: datetime, staging_path: str,
+                  null_safe: bool = False, dedupe: bool = False) -> LoadResult:
+    """Insert-only load into a ``slot_date``-partitioned loaded table, rewriting only touched partitions.
+
+    Touched partitions are those receiving new rows and those holding rows with a NULL
+    ``ingested_at``; all other partitions keep their files. The merged rows of the touched partitions
+    are first written to ``staging_path`` (Spark cannot overwrite a path it reads in the same job),
+    then swapped in with one dynamic partition overwrite. The result equals :func:`load_table`.
+    """
+    spark = batch.sparkSession
+    columns = [f.name for f in with_ingested(spec.schema).fields]
+    try:
+        target = spark.read.parquet(table_path).select(*columns, PARTITION)
+    except AnalysisException:  # the table does not exist yet
+        target = with_load_partition(spark.createDataFrame([], with_ingested(spec.schema)))
+    inserted = new_rows(batch, target.select(*columns), spec.keys, null_safe=null_safe, dedupe=dedupe)
+    if "ingested_at" not in inserted.columns:
+        inserted = inserted.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+    fresh = with_load_partition(inserted.select(*columns))
+    touched = fresh.select(PARTITION).unionByName(target.where(F.col("ingested_at").isNull()).select(PARTITION)).distinct()
+    # one row per touched day: bounded by the calendar
+    kept = target.join(broadcast_if_small(touched), target[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi")
+    combined = kept.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True)))
+    obs = Observation("load_in_place")
+    observed = combined.observe(
+        obs, F.count(F.when(F.col("_new"), True)).alias("inserted"),
+        F.count(F.when(F.col("ingested_at").isNull(), True)).alias("stamped"),
+    )
+    stamped = observed.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), ntz(run_at))).drop("_new")
+    stamped.write.mode("overwrite").partitionBy(PARTITION).parquet(staging_path)
+    metrics = obs.get
+    (
+        spark.read.parquet(staging_path).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table_path)
+    )
+    table = spark.read.parquet(table_path).select(*columns)
+    return LoadResult(table, batch.count(), int(metrics["inserted"]), int(metrics["stamped"]), table.count())
