@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrend.plans import boards, cross_platform, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs
+from snaptrend.schemas import with_ingested
 from snaptrend.session import run_folder
 from snaptrend.sinks.writers import replace_table
 from snaptrend.sources import manifest
@@ -328,8 +329,6 @@ def backfill_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _target(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> DataFrame:
     """The loaded table; the category table is not stored yet and starts empty."""
     if spec is specs.TOP_CATEGORIES:
-        from snaptrend.schemas import with_ingested
-
         return spark.createDataFrame([], with_ingested(spec.schema))
     return read_table(spark, tables_dir, spec.name)
 
@@ -426,7 +425,7 @@ def _stream(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> Data
         slot_metadata=lambda: _raw(spark, tables_dir).select("file_path", "modified_at"),
     )
     query.awaitTermination()
-    return spark.read.schema(loads.with_ingested(spec.schema)).parquet(target_path)
+    return spark.read.schema(with_ingested(spec.schema)).parquet(target_path)
 
 
 def stream_ingest_player_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,3 +23,17 @@ def test_snapshot_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(jobs.player_overview(spark, sf0001))
     assert "PushedFilters: [IsNotNull(collected_at), EqualTo(collected_at,ScalarSubquery" in plan
     assert "ReadSchema: struct<app_id:string,player_count:bigint,collected_at:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("source,kind,transform", [
+    ("steam", "players", "player_counts"), ("twitch", "streams", "live_streams"), ("youtube", "videos", "videos"),
+])
+def test_each_raw_document_is_parsed_once(spark, sf0001, source, kind, transform):
+    from snaptrend.plans import silver
+    from snaptrend.sources.tables import read_table
+
+    files = silver.prepare(read_table(spark, sf0001, "raw_landings"), source, kind)
+    plan = _plan(getattr(silver, transform)(files))
+    assert plan.count("content#") > 0
+    parses = [line for line in plan.split("\n") if "from_json" in line and "content#" in line]
+    assert len(parses) == 1, parses
