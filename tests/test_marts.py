@@ -68,7 +68,7 @@ def streams(spark, rows=STREAM_ROWS):
     return frame(spark, data, schemas.LOADED["live_streams"])
 
 
-def test_stream_summary_reference_semantics(spark):
+def test_stream_summary_default_semantics(spark):
     out = marts.stream_game_summary(streams(spark))
     got = sorted(tuple(r) for r in out.collect())
     assert got == [

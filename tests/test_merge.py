@@ -19,7 +19,7 @@ def batch(spark):
     return frame(spark, [("a", 2, 1, T0), ("b", 3, 1, T0), ("b", 3, 1, T0), (None, 4, 1, T0)], schemas.PLAYER_COUNTS)
 
 
-def test_reference_merge_reinserts_null_keys_and_batch_repeats(spark):
+def test_default_merge_reinserts_null_keys_and_batch_repeats(spark):
     first = merge_new(batch(spark), target(spark), ["app_id", "collected_at"], ntz(RUN_AT))
     rows = first.collect()
     assert len(rows) == 2 + 3
