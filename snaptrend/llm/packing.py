@@ -148,21 +148,22 @@ def _slots(plan: list[tuple[int, dict[int, int]]]) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: sequences are gapless from 0 and hold at most ``capacity``.
 
-    Any frame with a ``length`` between 1 and ``capacity`` will do; its columns come back as they are. Repeated
-    rows are packed as often as they occur.
+    Any frame with a ``length`` between 1 and ``capacity`` will do; its other columns come back as they are, but
+    for any of these two names. Repeated rows are packed as often as they occur.
     """
-    numbered = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces").withColumn(
-        "_part", F.pmod(F.xxhash64("_row"), F.lit(RANK_PARTS)).cast("int"))
-    counts = stored(numbered.groupBy("length", "_part").agg(F.count("*").alias("n")), "piece-lengths")
+    whole = F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("whole")
+    numbered = stored(pieces.select(whole, "length", F.monotonically_increasing_id().alias("row")), "pieces").withColumn(
+        "part", F.pmod(F.xxhash64("row"), F.lit(RANK_PARTS)).cast("int"))
+    counts = stored(numbered.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     if not all(0 < x <= capacity for x in histogram):
         raise ValueError(f"piece lengths must be between 1 and {capacity}")
     slots = _slots(plan_bins(histogram, capacity))
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    earlier = counts.select("length", "_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = counts.select("length", "part", F.coalesce(before, F.lit(0)).alias("before"))
     ranked = numbered.withColumn(
-        "_nth", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1
-    ).join(F.broadcast(earlier), ["length", "_part"])  # capacity x RANK_PARTS rows at most
+        "nth", F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
+    ).join(F.broadcast(earlier), ["length", "part"])  # capacity x RANK_PARTS rows at most
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length, rank):
@@ -174,5 +175,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         nth, copy = np.divmod(rank - run[:, 1], run[:, 2])
         return pd.DataFrame({"sequence_id": run[:, 3] + nth, "offset": run[:, 4] + copy * length})
 
-    placed = ranked.withColumn("_slot", place("length", F.col("_before") + F.col("_nth")))
-    return placed.select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
+    placed = ranked.withColumn("slot", place("length", F.col("before") + F.col("nth")))
+    kept = [F.col("whole")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return placed.select(*kept, "slot.sequence_id", "slot.offset")

@@ -100,8 +100,8 @@ class QualityModel:
 def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
     """Model from ``labelled`` (statistics, quality 0 or 1; rows with another quality are left out).
 
-    All rows count; only class means, covariances and a histogram of the evidence reach the driver. A class
-    without rows raises ValueError.
+    All rows count; only class means, covariances and a histogram of the evidence reach the driver. If a class has
+    no rows, every document scores the share of good ones among the labelled, or 1 without any.
     """
     columns = [F.get("statistics", i).alias(name) for i, name in enumerate(STATISTICS)]
     rows = labelled.where("quality in (0, 1)").select("quality", *columns)
@@ -112,7 +112,8 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
             *[F.avg(a).alias(a) for a in STATISTICS], *[F.covar_pop(a, b).alias(f"{a}*{b}") for a, b in pairs]).collect()
     }
     if set(found) != {0, 1}:
-        raise ValueError("both qualities need labelled documents")
+        flat = Density(np.zeros(len(STATISTICS)), np.eye(len(STATISTICS)), 0.0)
+        return QualityModel(flat, flat, slope=0.0, shift=-np.inf if 0 in found else np.inf)
 
     def density(row) -> Density:
         covariance = np.array([[row[f"{a}*{b}" if (a, b) in pairs else f"{b}*{a}"] for b in STATISTICS] for a in STATISTICS])

@@ -41,11 +41,16 @@ def hashed_ngrams(words: str) -> Column:
     return F.concat(single, pairs)
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[float]:
-    """Each bucket's log-likelihood ratio between the documents named in ``trusted`` and all of ``docs``."""
+def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               smoothing: float = SMOOTHING) -> list[float]:
+    """Each bucket's log-likelihood ratio between the documents named in ``trusted`` and all of ``docs``.
+
+    Without trusted documents all ratios are 0.
+    """
     ids = broadcast_if_small(trusted.select(F.col(id_column).alias("_id")).where("_id is not null").distinct())
-    words = docs.join(ids, docs[id_column] == ids["_id"], "left").select(
-        F.col("_id").isNotNull().cast("int").alias("trusted"), text_words(F.col(text_column)).alias("words"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    words = texts.join(ids, texts["id"] == ids["_id"], "left").select(
+        F.col("_id").isNotNull().cast("int").alias("trusted"), text_words(F.col("text")).alias("words"))
     counts = (
         words.select("trusted", F.explode(hashed_ngrams("words")).alias("bucket"))
         .where("bucket is not null")
@@ -60,7 +65,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", t
     total, chosen = sum(every), sum(good)
     if not chosen:
         return [0.0] * BUCKETS
-    extra = SMOOTHING * BUCKETS
+    extra = smoothing * BUCKETS
     return [math.log((g + extra * n / total) / (chosen + extra) / (n / total)) for n, g in zip(every, good)]
 
 

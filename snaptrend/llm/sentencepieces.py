@@ -88,7 +88,11 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``encoded`` (any columns, with ``ids``) and the decoded ``text``; null ids decode to an empty text."""
+    """``encoded`` (any columns, with ``ids``) and the decoded ``text``, in place of any other column of that name.
+
+    Null ids decode to an empty text.
+    """
+    encoded = encoded.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_path)[0]

@@ -171,15 +171,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
             id_column: str = "vec_id", vector_column: str = "embedding", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """For each row of ``queries`` its ``k`` nearest rows of ``vectors`` by cosine, other than itself.
 
-    Columns: query_id, rank (from 1), the id column and score; equal scores rank by id. Ids are integers, unique
-    in each frame. What can't be compared takes no part (see ``comparable``). Equal vectors are searched once
+    Columns: query_id, rank (from 1), the id column and score; equal scores rank by id. Ids are integers. Repeated
+    rows count once, and an id with several vectors has its best score. What can't be compared takes no part (see ``comparable``). Equal vectors are searched once
     and stand for their ``k + 1`` smallest ids, which is all that an answer can hold.
     """
     rows = comparable(vectors, id_column, vector_column)
     same = Window.partitionBy("vector").orderBy("id")
     distinct = (
-        rows.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1)
-        .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+        rows.withColumn("nth", F.dense_rank().over(same)).where(F.col("nth") <= k + 1)
+        .groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids"))
     )
     sample = distinct.select("vector", F.xxhash64("vector").alias("at")).orderBy("at").limit(sample_rows).collect()
     if not sample:
@@ -226,8 +226,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
     keys = ["leaf", "part", "some"]
     found = asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "query long, id long, score double")
     best = stored(_top(found, "query", k + 1).drop("rank"), "neighbours")
-    each = asked.join(once, "vector").select(F.col("id").alias("query_id"), "query")
-    return _answers(each.join(best, "query").where("query_id <> id").drop("query"), k, id_column)
+    each = asked.join(once, "vector").select(F.col("id").alias("query_id"), "query").distinct()
+    pairs = each.join(best, "query").where("query_id <> id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return _answers(pairs, k, id_column)
 
 
 def _answers(found: DataFrame, k: int, id_column: str) -> DataFrame:

@@ -38,13 +38,17 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), plain) if plain.startswith("/") else fs.FileSystem.from_uri(uri)
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record_uri(page_id: int | None) -> str:
+    return f"<{RECORD_URI}{'' if page_id is None else page_id}>"
+
+
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One record as a gzip member; with ``refers_to`` a revisit, which leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{RECORD_URI}{page_id}>",
+        "WARC-Record-ID": record_uri(page_id),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": re.sub(r"[\r\n]+", " ", url or "") or "about:blank",
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
@@ -53,7 +57,7 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int |
         "Content-Length": len(block),
     }
     if refers_to is not None:
-        head |= {"WARC-Refers-To": f"<{RECORD_URI}{refers_to}>", "WARC-Profile": PROFILE}
+        head |= {"WARC-Refers-To": record_uri(refers_to), "WARC-Profile": PROFILE}
     text = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()) + "\r\n"
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
     return packer.compress(text.encode() + block + b"\r\n\r\n") + packer.flush()
@@ -92,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     """Writes a record per row and returns the archives' names: ``path`` and ``n_records``, one row each.
 
     Of rows with equal payloads the one with the largest id holds it and the others revisit it. Null payloads
-    are empty, null URLs about:blank. The result must be stored before use: running it writes archives, and
+    are empty, null URLs about:blank; a null id stays null and is never referred to. The result must be stored before use: running it writes archives, and
     those of a task that failed or ran twice are in the folder but not in the result.
     """
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("string").alias("url"),
@@ -134,7 +138,8 @@ def read_archives(paths: DataFrame, with_payload: bool = True) -> DataFrame:
     """
 
     def page(uri: str | None) -> int | None:
-        return int(uri.strip("<>").removeprefix(RECORD_URI)) if uri else None
+        number = (uri or "").strip("<>").removeprefix(RECORD_URI)
+        return int(number) if number else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
