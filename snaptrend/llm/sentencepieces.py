@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 # Distinct chunks whose ids a Python worker remembers; later ones are remembered for their batch only.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 600_000
 # Texts handled at once; bounds the ids held in Python.
 BATCH_TEXTS = 512
 
