@@ -53,10 +53,11 @@ def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     )
 
 
-def link_groups(groups: DataFrame, link: Callable[[pa.Table], tuple[Sequence, Sequence]]) -> DataFrame:
+def link_groups(groups: DataFrame, link: Callable[..., tuple[Sequence, Sequence]]) -> DataFrame:
     """Links (a, b) that ``link`` finds within each group (bucket, block, other) of ``groups``.
 
-    Groups are sorted runs of a partition, so that many small ones cost no call of their own to Spark.
+    ``link`` gets an array per other column. Groups are sorted runs of a partition, so that many small ones cost
+    no call of their own to Spark.
     """
     keys = ["bucket", "block", "other"]
 
@@ -66,16 +67,16 @@ def link_groups(groups: DataFrame, link: Callable[[pa.Table], tuple[Sequence, Se
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([waiting, table]) if waiting is not None else table
             ends = _run_ends(table, keys)
-            waiting = table.slice(ends[-1]) if len(ends) else table
-            yield _links(link, table, ends)
+            waiting = table.slice(ends[-1]) if len(ends) else table  # the last run may go on
+            yield _links(link, table.drop_columns(keys), ends)
         if waiting is not None and waiting.num_rows:
-            yield _links(link, waiting, np.array([waiting.num_rows]))
+            yield _links(link, waiting.drop_columns(keys), np.array([waiting.num_rows]))
 
     return groups.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
 
 def _run_ends(table: pa.Table, keys: list[str]) -> np.ndarray:
-    """Where a run of equal keys ends, without the last run, which may go on."""
+    """Where a run of equal keys ends, without the last run."""
     changes = np.zeros(max(table.num_rows - 1, 0), dtype=bool)
     for key in keys:
         values = table.column(key).to_numpy()
@@ -84,12 +85,14 @@ def _run_ends(table: pa.Table, keys: list[str]) -> np.ndarray:
 
 
 def _links(link: Callable, table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
-    found, start = ([], []), 0
+    columns = [c.to_numpy() for c in table.slice(0, ends[-1] if len(ends) else 0).columns]
+    a, b, start = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     for end in ends:
-        for side, nodes in zip(found, link(table.slice(start, end - start))):
-            side.append(np.asarray(nodes, dtype=np.int64))
+        left, right = link(*(c[start:end] for c in columns))
+        a.append(np.asarray(left, dtype=np.int64))
+        b.append(np.asarray(right, dtype=np.int64))
         start = end
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([*side, np.zeros(0, np.int64)])) for side in found], ["a", "b"])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -28,15 +28,21 @@ BATCH_TEXTS = 256
 _MIX = np.random.default_rng(7).integers(0, 2**32, size=(2, BANDS * BAND_ROWS), dtype=np.uint32)
 
 
+def _rolling(text: str) -> np.ndarray:
+    """64-bit hashes of the ``SHINGLE_CHARS`` characters from every place of ``text``."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    base, width = 0x9E3779B97F4A7C15, 1
+    while width < SHINGLE_CHARS:  # of 2, 4 and 8 characters
+        codes = codes[:-width] * np.uint64(base) + codes[width:]
+        base, width = base * base % 2**64, 2 * width
+    return codes
+
+
 def band_keys(lines: list[str]) -> np.ndarray:
     """One row of ``BANDS`` keys per line. A line shorter than a shingle is one shingle."""
     gap = SHINGLE_CHARS - 1
     lengths = np.array([len(line) for line in lines])
-    codes = np.frombuffer(("\0" * gap).join([*lines, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    base, width = 0x9E3779B97F4A7C15, 1
-    while width < SHINGLE_CHARS:  # hashes of 2, 4 and 8 characters from every place
-        codes = codes[:-width] * np.uint64(base) + codes[width:]
-        base, width = base * base % 2**64, 2 * width
+    codes = _rolling(("\0" * gap).join([*lines, ""]))
     codes = ((codes ^ (codes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0, *(lengths[:-1] + gap)])
     cuts = np.column_stack([starts, starts + np.maximum(lengths - gap, 1)]).ravel()
@@ -51,23 +57,31 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys
 
 
-def shingles(line: str) -> set[str]:
-    return {line[i:i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1))}
+def shingles(line: str) -> np.ndarray:
+    """Distinct shingles of a line, in order, as 64-bit hashes."""
+    return np.unique(_rolling(line.ljust(SHINGLE_CHARS, "\0")))
+
 
+def alike(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two lines' shingles have the least Jaccard similarity."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    every = np.concatenate([a, b])
+    every.sort(kind="stable")
+    both = np.count_nonzero(every[1:] == every[:-1])
+    return both >= SIMILARITY * (len(every) - both)
 
-def similar_lines(nodes: list[int], lines: list[str]) -> tuple[list[int], list[int]]:
+
+def similar_lines(nodes: np.ndarray, lines: np.ndarray) -> tuple[list[int], list[int]]:
     """Links at the least similarity that connect whatever is connected among ``lines``."""
     a, b = [], []
     rest = [(node, shingles(line)) for node, line in zip(nodes, lines)]
     while rest:
         reached = [rest.pop()]
         while reached and rest:
-            node, own = reached.pop()
-            far = []
+            (node, own), far = reached.pop(), []
             for other in rest:
-                small, large = sorted((len(own), len(other[1])))
-                both = len(own & other[1]) if small >= SIMILARITY * large else 0
-                if both >= SIMILARITY * (small + large - both):
+                if alike(own, other[1]):
                     a.append(node)
                     b.append(other[0])
                     reached.append(other)
@@ -111,22 +125,19 @@ def line_components(texts: DataFrame, lines: DataFrame) -> DataFrame:
     split = texts.join(by_doc, "doc").select("wanted", F.split("text", "\n").alias("split"))
     found = split.select(F.explode(F.transform("wanted", lambda w: F.struct(w["node"], F.get("split", w["line_no"]).alias("line")))).alias("found"))
     known = found.select("found.node", "found.line").dropDuplicates(["node"])
-
-    def link(group: pa.Table) -> tuple[list[int], list[int]]:
-        return similar_lines(group.column("node").to_pylist(), group.column("line").to_pylist())
-
-    return connected_components(link_groups(groups.join(known, "node"), link))
+    lined = groups.join(known, "node").select("bucket", "block", "other", "node", "line")
+    return connected_components(link_groups(lined, similar_lines))
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with each group of equal or similar lines kept once, and ``removed_lines``, their number.
+    """``docs`` with each group of equal or similar lines kept once, and ``removed_lines``, the number of others.
 
     The line of the smallest id stays, within a document the first. Lines without words stay. A document
     of which nothing is left keeps its row with an empty text; a null text stays null. Rows with the same id
-    and text count as one document and keep the same lines.
+    and text count as one document and keep the same lines. An input column ``removed_lines`` is replaced.
     """
-    keyed = docs.withColumn("_doc", F.xxhash64(F.col(id_column), F.col(text_column)))
-    texts = keyed.select(F.col("_doc").alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), F.xxhash64(id_column, text_column).alias("doc"))
+    texts = keyed.select("doc", F.col("whole")[id_column].alias("id"), F.col("whole")[text_column].alias("text")).where("text is not null")
     split = texts.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     places = stored(split.select("doc", "id", "line_no", F.when(_has_words(F.col("line")), _line_id(F.col("line"))).alias("node")), "lines")
     place = F.struct("id", "line_no", "doc")
@@ -138,11 +149,13 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     kept = places.join(nodes, "node", "left").select("doc", "line_no", (F.col("node").isNull() | F.col("stays").eqNullSafe(place)).alias("kept"))
     changed = (
         kept.distinct().groupBy("doc")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "kept"))).alias("_lines"), F.count_if(~F.col("kept")).alias("removed_lines"))
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "kept"))).alias("lines"), F.count_if(~F.col("kept")).alias("removed_lines"))
         .where("removed_lines > 0")
-        .withColumnRenamed("doc", "_doc")
     )
-    left = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, i: F.get("_lines", i)["kept"]), "\n")
-    joined = keyed.join(changed, "_doc", "left")
-    columns = [F.when(F.col("_lines").isNull(), F.col(c)).otherwise(left).alias(c) if c == text_column else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
+    text = F.col("whole")[text_column]
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: F.get("lines", i)["kept"]), "\n")
+    columns = {c: F.col("whole")[c] for c in docs.columns} | {
+        text_column: F.when(F.col("lines").isNull(), text).otherwise(left),
+        "removed_lines": F.coalesce("removed_lines", F.lit(0)),
+    }
+    return keyed.join(changed, "doc", "left").select(*[value.alias(name) for name, value in columns.items()])

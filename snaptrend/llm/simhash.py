@@ -86,8 +86,8 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     keys = [F.xxhash64(F.lit(i), F.col("node").bitwiseAND(F.lit(_signed(m)))) for i, m in enumerate(covering_masks(radius))]
     entries = distinct.select(F.explode(F.array(*keys)).alias("bucket"), "node")
 
-    def link(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        a, b = spanning_links(group.column("node").to_numpy().view(np.uint64), radius)
+    def link(node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, b = spanning_links(node.view(np.uint64), radius)
         return a.view(np.int64), b.view(np.int64)
 
     return link_groups(colliding_groups(entries), link)

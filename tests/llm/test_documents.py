@@ -101,7 +101,7 @@ def test_repeated_and_similar_lines_stay_once(spark):
 
 def test_line_links_equal_all_pairs(spark):
     lines = sorted({t for t in made_up_texts(9) if t and "\n" not in t and t.strip()})
-    sets = [line_dedup.shingles(x) for x in lines]
+    sets = [{x[i:i + 8] for i in range(max(1, len(x) - 7))} for x in lines]
     near = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
     roots = components(list(range(len(lines))), near)
     found = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
