@@ -70,7 +70,7 @@ def stamp_from_name(name: Column) -> Column:
     """The first ``yyyy-MM-dd_HH-mm-ss`` stamp in a file name as a wall-clock time; NULL if absent or invalid."""
     part = [F.regexp_extract(name, STAMP_PATTERN, i) for i in range(1, 7)]
     return F.when(
-        name.rlike(STAMP_PATTERN),
+        name.rlike(STAMP_PATTERN) & (part[5] < "60"),  # a time has no second 60
         F.try_make_timestamp_ntz(*[p.cast("int") for p in part[:5]], part[5].cast("decimal(8,6)")),
     )
 

@@ -7,17 +7,18 @@ shared folder named by ``spark.checkpoint.dir`` and return what they wrote, read
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrend.plans import boards, cross_platform, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs
+from snaptrend.functions.timefns import ntz
+from snaptrend.plans import boards, cross_platform, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs, trends
 from snaptrend.schemas import with_ingested
 from snaptrend.session import run_folder
 from snaptrend.sinks.writers import replace_table
 from snaptrend.sources import manifest
-from snaptrend.sources.tables import Tables, read_table
+from snaptrend.sources.tables import Tables, read_table, table_path
 from snaptrend.streaming import ingest_stream
 
 # Defaults of the scheduled runs: the clock of the incremental runs (Seoul wall time), the backfill
@@ -250,28 +251,30 @@ def file_collected_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- incremental runs and backfills -----------------------------------------------------------
 
-def _done_from_table(spark: SparkSession, tables_dir: str, spec: specs.TableSpec):
-    return ingest_plans.slots_of_times(read_table(spark, tables_dir, spec.name), spec.hourly)
+def _done_from_table(spark: SparkSession, tables_dir: str, spec: specs.TableSpec, now: datetime):
+    """Slots of the lookback window that the loaded table holds; only its newest days are read."""
+    recent = F.col("collected_at") >= ntz(datetime.combine(now.date() - timedelta(days=1), time()))
+    return ingest_plans.slots_of_times(read_table(spark, tables_dir, spec.name).where(recent), spec.hourly)
 
 
 def pending_slots(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     spec = specs.PLAYER_COUNTS
     candidates = ingest_plans.lookback_slots(spark, now, spec.hourly)
     raw_slots = ingest_plans.raw_slot_files(_raw(spark, tables_dir), spec)
-    return ingest_plans.pending_slots(candidates, raw_slots, _done_from_table(spark, tables_dir, spec))
+    return ingest_plans.pending_slots(candidates, raw_slots, _done_from_table(spark, tables_dir, spec, now))
 
 
 def ingest_status_report(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     spec = specs.PLAYER_COUNTS
     return ingest_plans.ingest_status_report(
         _raw(spark, tables_dir), spec, f"{run_folder(spark, 'status')}/silver", now,
-        done=_done_from_table(spark, tables_dir, spec),
+        done=_done_from_table(spark, tables_dir, spec, now),
     )
 
 
 def _incremental(spark: SparkSession, tables_dir: str, spec: specs.TableSpec, loaded: bool,
                  now: datetime = DEFAULT_NOW, force: bool = False) -> DataFrame:
-    done = _done_from_table(spark, tables_dir, spec) if loaded else None
+    done = _done_from_table(spark, tables_dir, spec, now) if loaded else None
     out = f"{run_folder(spark, 'incremental-' + spec.name)}/silver"
     result = ingest_plans.incremental_ingest(_raw(spark, tables_dir), spec, out, now, done=done, force=force)
     return result.rows.select(*spec.columns)
@@ -378,7 +381,8 @@ def merge_new_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- mart refreshes -----------------------------------------------------------------------------------
 
-def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Appends every mart to its table in ``marts_dir``, where history builds up; by default in a new folder."""
     summary = stream_game_summary(spark, tables_dir)
     view_trend = video_view_trend(spark, tables_dir)
     computed = {
@@ -391,11 +395,11 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "video_like_trend": video_like_trend(spark, tables_dir),
         "video_overview": marts.video_overview(view_trend),
     }
-    return refresh.append_marts(spark, computed, f"{run_folder(spark, 'marts')}")
+    return refresh.append_marts(spark, computed, marts_dir or run_folder(spark, "marts"))
 
 
-def popular_games_rerun_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = f"{run_folder(spark, 'marts')}/popular_games"
+def popular_games_rerun_safe(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
+    path = f"{marts_dir or run_folder(spark, 'marts')}/popular_games"
     return refresh.write_mart_rerun_safe(popular_games(spark, tables_dir), path)
 
 
@@ -419,7 +423,7 @@ def _stream(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> Data
     folder = run_folder(spark, "stream-" + spec.name)
     target_path = f"{folder}/loaded/{spec.name}"
     replace_table(read_table(spark, tables_dir, spec.name), target_path)
-    landing = ingest_stream.read_landing_table_stream(spark, tables_dir, "raw_landings.parquet")
+    landing = ingest_stream.read_landing_table_stream(spark, table_path(tables_dir, "raw_landings"))
     query = ingest_stream.start_ingest_stream(
         landing, spec, target_path, f"{folder}/checkpoint",
         slot_metadata=lambda: _raw(spark, tables_dir).select("file_path", "modified_at"),
@@ -440,6 +444,31 @@ def stream_ingest_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream(spark, tables_dir, specs.VIDEO_STATS)
 
 
+# ---- trends over the loaded history ---------------------------------------------------------------
+
+def discount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trends.discount_changes(t.discounts, t.app_names)
+
+
+def category_rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.category_rank_trend(_t(spark, tables_dir).top_categories)
+
+
+def player_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trends.player_daily_trend(t.player_counts, t.app_names)
+
+
+def catalog_enriched_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trends.catalog_enriched_popularity(t.player_counts, t.app_names, t.game_catalog)
+
+
+def category_daily_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.category_daily_viewing(_t(spark, tables_dir).live_streams)
+
+
 # ---- cross-platform view ------------------------------------------------------------------------
 
 def cross_platform_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:

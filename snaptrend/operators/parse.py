@@ -1,31 +1,56 @@
 """Turning raw JSON documents into rows.
 
 Three document shapes arrive: objects whose keys are data (app ids), envelopes holding a ``data``
-array, and top-level record arrays. Documents are parsed once into VARIANT values; only JSON
-objects are kept as entries or elements (an object's JSON text is the only one that starts with
-``{``), and each is then read with a declared schema, so a field that is absent or of the wrong
-JSON type becomes NULL without losing the rest of the entry or of the document.
+array, and top-level record arrays. A document must be one valid JSON value and nothing else. It is
+parsed once into VARIANT values; only JSON objects are kept as entries or elements (an object's JSON
+text is the only one that starts with ``{``), and each is then read with a declared schema, so a field
+that is absent or of the wrong JSON type becomes NULL without losing the rest of the entry or document.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 KEYED = "map<string,variant>"
 ENVELOPE = "struct<data: array<variant>>"
 RECORDS = "array<variant>"
 
 
-def object_json(value: Column) -> Column:
-    """The JSON text of a VARIANT that holds an object; NULL for anything else."""
-    text = F.to_json(value)
-    return F.when(text.startswith("{"), text)
+def parsed_document(content: Column, shape: str, opening: str) -> Column:
+    """``content`` as ``shape``, or NULL unless it is exactly one JSON value that begins with ``opening``.
+
+    The parser stops after the first value, so the text is read as the only element of an array: whatever
+    follows the value is then an error or a second element.
+    """
+    values = F.from_json(F.concat(F.lit("["), content, F.lit("]")), f"array<{shape}>", {"allowSingleQuotes": "false"})
+    return F.when(content.rlike(rf"^\s*\{opening}") & (F.size(values) == 1), F.get(values, F.lit(0)))
+
+
+def _loose(kind: DataType) -> DataType:
+    """``kind`` with a VARIANT wherever it has text: the JSON reader would turn any value into text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _loose(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_loose(kind.elementType))
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _strict(value: Column, kind: DataType) -> Column:
+    """A value of ``_loose(kind)`` as ``kind``; text is kept only where the JSON value was a string."""
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), F.struct(*[_strict(value[f.name], f.dataType).alias(f.name) for f in kind]))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _strict(item, kind.elementType))
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
 
 
-def is_json_array_text(content: Column) -> Column:
-    return F.coalesce(content.rlike(r"^\s*\["), F.lit(False))
+def _typed(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
+    """``rows`` with the JSON objects in ``text`` read as ``schema`` into ``name``."""
+    return rows.withColumn(name, F.from_json(text, _loose(schema))).withColumn(name, _strict(F.col(name), schema)).drop(text)
 
 
 # The object test runs inside the generator expression (``transform``/``filter`` over the parsed
@@ -38,12 +63,10 @@ def keyed_entries(files: DataFrame, entry_schema: StructType, key: str = "key",
     A file that is not a JSON object gives nothing; repeated keys give one row each.
     """
     others = [c for c in files.columns if c != content]
-    texts = F.transform_values(F.from_json(F.col(content), KEYED), lambda k, v: F.to_json(v))
+    texts = F.transform_values(parsed_document(F.col(content), KEYED, "{"), lambda k, v: F.to_json(v))
     objects = F.map_filter(texts, lambda k, v: v.startswith("{"))
     exploded = files.select(*others, F.explode_outer(objects).alias(key, "_entry"))
-    return exploded.where(F.col("_entry").isNotNull()).select(
-        *others, key, F.from_json("_entry", entry_schema).alias("entry")
-    )
+    return _typed(exploded.where(F.col("_entry").isNotNull()), "_entry", entry_schema, "entry")
 
 
 def _elements(files: DataFrame, array: Column, schema: StructType, content: str) -> DataFrame:
@@ -51,27 +74,24 @@ def _elements(files: DataFrame, array: Column, schema: StructType, content: str)
     tagged = F.transform(array, lambda v, i: F.struct((i + 1).alias("position"), F.to_json(v).alias("_element")))
     objects = F.filter(tagged, lambda e: e["_element"].startswith("{"))
     exploded = files.select(*others, F.inline_outer(objects))
-    return exploded.where(F.col("_element").isNotNull()).select(
-        *others, F.col("position").cast("long").alias("position"), F.from_json("_element", schema).alias("element")
-    )
+    elements = exploded.where(F.col("_element").isNotNull()).withColumn("position", F.col("position").cast("long"))
+    return _typed(elements, "_element", schema, "element")
 
 
 def envelope_elements(files: DataFrame, element_schema: StructType, content: str = "content") -> DataFrame:
     """One row per object element of a ``{"data": [...]}`` page, with its 1-based ``position`` in the page."""
-    doc = F.when(~is_json_array_text(F.col(content)), F.from_json(F.col(content), ENVELOPE))
-    return _elements(files, doc["data"], element_schema, content)
+    return _elements(files, parsed_document(F.col(content), ENVELOPE, "{")["data"], element_schema, content)
 
 
 def record_elements(files: DataFrame, element_schema: StructType, content: str = "content") -> DataFrame:
     """One row per object element of a top-level JSON array; other documents give nothing."""
-    doc = F.when(is_json_array_text(F.col(content)), F.from_json(F.col(content), RECORDS))
-    return _elements(files, doc, element_schema, content)
+    return _elements(files, parsed_document(F.col(content), RECORDS, "["), element_schema, content)
 
 
 def is_json_object_document(content: Column) -> Column:
     """True when the text is a JSON object (what the keyed and envelope shapes require)."""
-    return F.coalesce(~is_json_array_text(content) & F.from_json(content, KEYED).isNotNull(), F.lit(False))
+    return parsed_document(content, KEYED, "{").isNotNull()
 
 
 def is_json_array_document(content: Column) -> Column:
-    return F.coalesce(is_json_array_text(content) & F.from_json(content, RECORDS).isNotNull(), F.lit(False))
+    return parsed_document(content, RECORDS, "[").isNotNull()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrend.functions.text import match_name
+from snaptrend.functions.text import is_game_category, match_name
 from snaptrend.operators.snapshots import hour_window, latest_snapshot
 
 COLUMNS = ["game_key", "game_name", "steam_player_count", "twitch_viewer_count", "twitch_stream_count",
@@ -42,6 +42,7 @@ def cross_platform_popularity(players: DataFrame, names: DataFrame, streams: Dat
     )
     twitch = (
         hour_window(streams, streams)
+        .where(is_game_category(F.col("game_name")))
         .withColumn("game_key", match_name(F.col("game_name")))
         .where(F.col("game_key").isNotNull())
         .groupBy("game_key")
@@ -60,7 +61,8 @@ def cross_platform_popularity(players: DataFrame, names: DataFrame, streams: Dat
         F.max("collected_at").alias("youtube_collected_at"),
     )
     joined = steam.join(twitch, "game_key", "full").join(youtube, "game_key", "left")
-    present = (F.col("steam_player_count").isNotNull().cast("int") + F.col("twitch_viewer_count").isNotNull().cast("int")
+    # a platform's time is known wherever it has a row, even if all its counts are NULL
+    present = (F.col("steam_collected_at").isNotNull().cast("int") + F.col("twitch_collected_at").isNotNull().cast("int")
                + F.col("youtube_video_count").isNotNull().cast("int"))
     return joined.select(
         "game_key", F.coalesce("steam_name", "twitch_name").alias("game_name"), "steam_player_count",

@@ -6,6 +6,7 @@ only marks its slot as failed (its valid files are still written) and never stop
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -87,10 +88,20 @@ def slot_file_outcomes(files: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def ingest(raw: DataFrame, spec: TableSpec, out_root: str, slots: DataFrame | None = None,
-           slot_filter: Column | None = None) -> IngestResult:
+           slot_filter: Column | None = None, done: DataFrame | None = None, force: bool = False) -> IngestResult:
     """Transforms the raw files of ``spec``'s kind (optionally only ``slots`` or ``slot_filter``),
-    writes one compact output per slot and reports per slot."""
+    writes one compact output per slot, and a report per slot in a folder of this run beside the output.
+
+    Slots with output are skipped unless ``force``: those in ``done``, by default those under ``out_root``.
+    """
     spark = raw.sparkSession
+    if done is None and not force:
+        done = written_slots(spark, out_root, spec.slot_columns)
+    if done is not None and not force:
+        todo = raw_slot_files(raw, spec).join(done, spec.slot_columns, "left_anti").select(*spec.slot_columns)
+        # kept as rows: once this run has written, the same plan would find nothing to do
+        todo = todo if slots is None else todo.join(slots, spec.slot_columns, "left_semi")
+        slots = _kept(todo, f"{out_root}-runs/{uuid.uuid4().hex[:12]}/slots")
     files = with_slot(raw).where((F.col("source") == spec.source) & (F.col("kind") == spec.kind))
     if slot_filter is not None:
         files = files.where(slot_filter)
@@ -112,7 +123,12 @@ def ingest(raw: DataFrame, spec: TableSpec, out_root: str, slots: DataFrame | No
         .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("long"))
         .withColumn("status", F.when(F.col("bad_file_count") > 0, "failed").otherwise("saved"))
     )
-    return IngestResult(written, report)
+    return IngestResult(written, _kept(report, f"{out_root}-runs/{uuid.uuid4().hex[:12]}/report"))
+
+
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def incremental_ingest(raw: DataFrame, spec: TableSpec, out_root: str, now: datetime,
@@ -121,12 +137,8 @@ def incremental_ingest(raw: DataFrame, spec: TableSpec, out_root: str, now: date
 
     ``done`` lists slots that already hold output; by default they are read from ``out_root``.
     """
-    spark = raw.sparkSession
-    if done is None:
-        done = written_slots(spark, out_root, spec.slot_columns)
-    candidates = lookback_slots(spark, now, spec.hourly, lookback_hours)
-    pending = pending_slots(candidates, raw_slot_files(raw, spec), done, force).select(*spec.slot_columns)
-    return ingest(raw, spec, out_root, slots=pending)
+    candidates = lookback_slots(raw.sparkSession, now, spec.hourly, lookback_hours)
+    return ingest(raw, spec, out_root, slots=candidates, done=done, force=force)
 
 
 def backfill(raw: DataFrame, spec: TableSpec, out_root: str, start_date: date | str, end_date: date | str,
@@ -136,11 +148,7 @@ def backfill(raw: DataFrame, spec: TableSpec, out_root: str, start_date: date |
     The range ends at the end of ``end_date`` (one day is 24 hourly slots). Slots with output are
     skipped unless ``force``.
     """
-    rng = date_range_filter(start_date, end_date)
-    if done is not None and not force:
-        slots = raw_slot_files(raw, spec).where(rng).join(done, spec.slot_columns, "left_anti").select(*spec.slot_columns)
-        return ingest(raw, spec, out_root, slots=slots, slot_filter=rng)
-    return ingest(raw, spec, out_root, slot_filter=rng)
+    return ingest(raw, spec, out_root, slot_filter=date_range_filter(start_date, end_date), done=done, force=force)
 
 
 def ingest_status_report(raw: DataFrame, spec: TableSpec, out_root: str, now: datetime,

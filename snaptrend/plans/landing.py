@@ -2,10 +2,11 @@
 
 Input rows are single payloads: ``source, kind, collected_at`` (Seoul wall clock of the poll),
 ``key`` (the app id for keyed documents, else NULL) and ``payload`` (JSON text). Failed (NULL or
-unparseable) and empty (``{}``, ``[]``, ``null``) payloads are dropped. Payloads of one poll are
-spread over pages of at most about ``page_size`` entries by a hash of the key, so no document is
-built from an unbounded group, and each page becomes one document: an object keyed by id, a
-``{"data": [...]}`` envelope, or a record array.
+unparseable) and empty (``{}``, ``[]``, ``null``) payloads are dropped. Each page becomes one document: an
+object keyed by id, a ``{"data": [...]}`` envelope, or a record array. Keyed payloads of one poll are spread
+over pages of about ``page_size`` entries by a hash of the key. The others fill pages of exactly
+``page_size`` in the order of an optional column ``position``, else of the rows, because the place in a
+listing is its rank. So no document is built from an unbounded group.
 
 Spark writers cannot choose file names, so the result is the landing table itself
 (``file_path, modified_at, content``) with collector-style paths; every ingest job reads it as is.
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrend.operators.joins import broadcast_if_small
+from snaptrend.operators.positions import with_position
 from snaptrend.sources.raw import HOURLY_KINDS
 
 # File name prefix per raw kind, as the collectors name their files.
@@ -36,8 +38,10 @@ def _usable(payload: Column) -> Column:
 
 
 def land_raw(payloads: DataFrame, landed_at: Column, page_size: int = 1000) -> DataFrame:
-    usable = payloads.where(F.coalesce(_usable(F.col("payload")), F.lit(False)))
+    order = F.col("position").cast("long") if "position" in payloads.columns else F.monotonically_increasing_id()
+    usable = payloads.withColumn("position", order).where(F.coalesce(_usable(F.col("payload")), F.lit(False)))
     poll = ["source", "kind", "collected_at"]
+    listed, usable = usable.where(~F.col("kind").isin(*KEYED_KINDS)), usable.where(F.col("kind").isin(*KEYED_KINDS))
     pages = broadcast_if_small(
         usable.groupBy(*poll).agg(F.ceil(F.count(F.lit(1)) / F.lit(page_size)).cast("long").alias("_pages"))
     )
@@ -45,11 +49,15 @@ def land_raw(payloads: DataFrame, landed_at: Column, page_size: int = 1000) -> D
     # (the window covers one id of one poll)
     repeat = F.row_number().over(Window.partitionBy(*poll, "key").orderBy("payload")) - 1
     spread = usable.join(pages, poll).withColumn(
-        "page", F.pmod(F.xxhash64(F.coalesce("key", F.lit(""))), F.col("_pages"))
-        + F.when(F.col("kind").isin(*KEYED_KINDS), repeat * F.col("_pages")).otherwise(F.lit(0))
-    )
-    grouped = spread.groupBy(*poll, "page").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("key", F.lit("")).alias("k"), "payload"))).alias("_items")
+        "page", F.pmod(F.xxhash64(F.coalesce("key", F.lit(""))), F.col("_pages")) + repeat * F.col("_pages"))
+    placed = with_position(listed, [*poll, "position", "payload"], "place")
+    first = broadcast_if_small(placed.groupBy(*poll).agg(F.min("place").alias("_first")))
+    paged = placed.join(first, poll).withColumn("page", F.floor((F.col("place") - F.col("_first")) / page_size))
+    item = F.struct("place", F.coalesce("key", F.lit("")).alias("k"), "payload")
+    columns = [*poll, "page", item.alias("item")]
+    grouped = (
+        spread.withColumn("place", F.lit(0)).select(*columns).union(paged.select(*columns))
+        .groupBy(*poll, "page").agg(F.array_sort(F.collect_list("item")).alias("_items"))
     )
     values = F.transform("_items", lambda x: F.parse_json(x["payload"]))
     keyed = F.to_json(F.map_from_arrays(F.transform("_items", lambda x: x["k"]), values))

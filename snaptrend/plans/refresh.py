@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrend.sinks.writers import SNAPSHOT_KEY, append_table, replace_snapshots
+from snaptrend.sinks.writers import append_table, replace_snapshots
 
 
 def append_marts(spark: SparkSession, marts: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -25,4 +25,4 @@ def write_mart_rerun_safe(df: DataFrame, path: str, ts: str = "collected_at") ->
     """Writes a mart so that rerunning for the same snapshot replaces that snapshot's rows;
     returns the mart table read back."""
     replace_snapshots(df, path, ts)
-    return df.sparkSession.read.parquet(path).drop(SNAPSHOT_KEY).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

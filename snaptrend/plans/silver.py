@@ -19,7 +19,12 @@ LINEAGE = ["file_path", "modified_at", "slot_date", "slot_hour"]
 
 
 def prepare(raw: DataFrame, source: str, kind: str, slot_metadata: DataFrame | None = None) -> DataFrame:
-    """Raw files of one kind with slot columns, name stamp and recovered ``collected_at``."""
+    """Raw files of one kind with slot columns, name stamp and recovered ``collected_at``.
+
+    Files of any type in a slot's folder count for its newest modification time.
+    """
+    if slot_metadata is None:
+        slot_metadata = raw.where(F.col("file_path").startswith(f"{source}/{kind}/")).select("file_path", "modified_at")
     return with_collected_at(raw_of_kind(raw, source, kind), slot_metadata)
 
 

@@ -121,6 +121,8 @@ LOADED = {
     "live_streams": with_ingested(LIVE_STREAMS),
     "video_stats": with_ingested(VIDEOS),
     "top_categories": with_ingested(TOP_CATEGORIES),
+    "discounts": with_ingested(DISCOUNTS),
+    "game_catalog": T.StructType([T.StructField("id", L), *GAME_CATALOG.fields[1:]]),
     "app_names": APP_NAMES,
     "app_images": APP_IMAGES,
     "raw_landings": RAW_FILES,

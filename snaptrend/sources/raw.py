@@ -83,7 +83,8 @@ def with_slot(files: DataFrame) -> DataFrame:
 
 def raw_of_kind(files: DataFrame, source: str, kind: str, json_only: bool = True) -> DataFrame:
     """Raw files of one kind that sit directly in slot folders (``*.json`` only by default)."""
-    slotted = with_slot(files).where((F.col("source") == source) & (F.col("kind") == kind))
+    # the plain prefix reaches the scan; the slot columns are computed from what is left
+    slotted = with_slot(files.where(F.col("file_path").startswith(f"{source}/{kind}/"))).where(F.col("source").isNotNull())
     if json_only:
         slotted = slotted.where(F.col("file_name").endswith(".json"))
     return slotted

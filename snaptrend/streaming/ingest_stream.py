@@ -36,16 +36,15 @@ def read_raw_stream(spark: SparkSession, root: str, glob: str, max_files_per_tri
     )
 
 
-def read_landing_table_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over Parquet files of landed files (``file_path, modified_at, content``), one row per
-    raw file. ``file_glob`` restricts which files of ``folder`` belong to the landing table."""
+def read_landing_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over a Parquet table of landed files (``file_path, modified_at, content``), one row per
+    raw file. ``path`` is the table's folder, its single file, or a pattern for either."""
+    if not set(path) & set("*?[{"):
+        path = f"{path[:-1]}[{path[-1]}]"  # the source takes a single file only where a pattern names it
     reader = spark.readStream.schema(RAW_FILES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def merge_batch(files: DataFrame, spec: TableSpec, target_path: str,
@@ -70,7 +69,7 @@ def start_ingest_stream(raw_stream: DataFrame, spec: TableSpec, target_path: str
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.where(F.col("file_path").startswith(f"{spec.source}/{spec.kind}/")).persist()
         try:
             meta = slot_metadata() if slot_metadata is not None else None
             merge_batch(batch, spec, target_path, meta)

@@ -65,7 +65,7 @@ def test_envelope_skips_non_objects_and_bad_files(spark):
                         (f"{d}/fetch_streams_3_2025-01-12_04-00-00.json", "2025-01-11 19:00:00", '[{"id": "4"}]')])
     out = silver.live_streams(silver.prepare(files, "twitch", "streams")).collect()
     rows = sorted(((r.id, r.viewer_count, r.is_mature) for r in out), key=str)
-    assert rows == sorted([("1", 5, True), (None, None, None), ("2", None, None)], key=str)
+    assert rows == sorted([("1", 5, True), (None, None, None), (None, None, None)], key=str)
 
 
 def test_video_counts_tags_and_times(spark):
@@ -132,3 +132,44 @@ def test_rows_do_not_depend_on_partitioning(spark, sf0001):
     b = sorted(map(tuple, silver.live_streams(silver.prepare(landings.repartition(7, F.rand(3)), "twitch", "streams")).collect()),
                key=str)
     assert a == b
+
+
+def test_only_whole_valid_documents_count(spark):
+    """All documents here are made up to be damaged."""
+    entry, element = '{"1": {"response": {"player_count": 5}}}', '{"data": [{"id": "1", "title": 7, "tags": ["a", 2]}]}'
+    damage = [lambda d: f"{d} xyz", lambda d: d + d, lambda d: f"{d},{d}", lambda d: d.replace('"', "'"), lambda d: d[:-1], lambda d: ""]
+    for folder, good, count in (
+        ("steam/players", entry, lambda f: silver.player_counts(silver.prepare(f, "steam", "players")).count()),
+        ("twitch/streams", element, lambda f: silver.live_streams(silver.prepare(f, "twitch", "streams")).count()),
+        ("youtube/videos", f"[{element}]", lambda f: silver.videos(silver.prepare(f, "youtube", "videos")).count()),
+    ):
+        rows = [(f"{folder}/2025-01-12/04/x_{i}_2025-01-12_04-00-00.json", "2025-01-11 19:00:00", d(good)) for i, d in enumerate(damage)]
+        assert count(raw(spark, rows)) == 0
+        assert count(raw(spark, [(p, m, f" \n{good}\n ") for p, m, _ in rows[:1]])) == 1
+    report = ingest.slot_file_outcomes(
+        silver.prepare(raw(spark, [(f"{P}/a_{i}.json", "2025-01-11 19:00:00", d(entry)) for i, d in enumerate(damage)]), "steam", "players"),
+        specs.PLAYER_COUNTS).first()
+    assert (report.file_count, report.bad_file_count) == (6, 6)
+
+
+def test_text_fields_keep_strings_only(spark):
+    doc = '{"1": {"query_summary": {"review_score": 8, "review_score_desc": 7}}, "2": {"query_summary": {"review_score_desc": "Good"}},' \
+          ' "3": {"query_summary": {"review_score_desc": {"a": 1}}}, "4": {"query_summary": {"review_score_desc": null}}}'
+    files = raw(spark, [("steam/review_metas/2025-01-12/combined_review_metas_0000_2025-01-12_00-00-10.json", "2025-01-11 19:00:00", doc)])
+    rows = silver.review_summaries(silver.prepare(files, "steam", "review_metas")).collect()
+    assert {r.app_id: (r.review_score, r.review_score_desc) for r in rows} == {"1": (8, None), "2": (None, "Good"), "3": (None, None), "4": (None, None)}
+
+
+def test_collection_time_uses_all_files_of_a_slot_and_valid_seconds(spark):
+    doc = '{"1": {"response": {"player_count": 5}}}'
+    files = raw(spark, [(f"{P}/combined_players_0000_2025-01-12_04-10-60.json", "2025-01-11 19:00:00", doc), (f"{P}/done.txt", "2025-01-11 23:00:00", "")])
+    rows = silver.player_counts(silver.prepare(files, "steam", "players")).collect()
+    assert [r.collected_at for r in rows] == [ts("2025-01-12 08:00:00")]
+
+
+def test_a_second_run_skips_slots_with_output(spark, scratch):
+    doc = '{"1": {"response": {"player_count": 1, "result": 1}}}'
+    files = raw(spark, [(f"steam/players/2025-01-12/{h:02d}/combined_players_0000.json", "2025-01-12 09:00:00", doc) for h in (1, 2, 3)])
+    run = lambda **options: ingest.ingest(files, specs.PLAYER_COUNTS, f"{scratch}/silver", **options).report.count()
+    back = lambda force: ingest.backfill(files, specs.PLAYER_COUNTS, f"{scratch}/silver", "2025-01-12", "2025-01-12", force=force).report.count()
+    assert [run(), run(), run(force=True), back(False), back(True)] == [3, 0, 3, 0, 3]

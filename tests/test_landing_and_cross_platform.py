@@ -43,3 +43,21 @@ def test_cross_platform_matches_brute_force(spark):
     out = {r.game_key: (r.steam_player_count, r.twitch_viewer_count, r.youtube_video_count, r.youtube_view_count,
                         r.platform_count) for r in cross_platform_popularity(p, n, s, v).collect()}
     assert out == {"star forge": (10, 300, 1, 100, 3), "tiny": (5, None, 1, 5, 2), "other": (None, 7, 0, 0, 1)}
+
+
+def test_listed_payloads_keep_their_ranks_over_pages(spark):
+    t = ts("2025-01-12 04:00:28")
+    rows = [("twitch", "top_categories", t, None, '{"id": "c%d", "name": "n"}' % i, i) for i in range(1, 5001)]
+    payloads = spark.createDataFrame(rows, PAYLOADS + ", position int").repartition(7)
+    landed = land_raw(payloads, ntz("2025-01-12 04:05:00"), page_size=100)
+    assert landed.count() == 50
+    back = silver.top_categories(silver.prepare(landed, "twitch", "top_categories"), rank_scope="snapshot").collect()
+    assert {r.id: r.rank for r in back} == {f"c{i}": i for i in range(1, 5001)}
+
+
+def test_non_games_are_left_out_and_rows_without_counts_are_present(spark):
+    streams = frame(spark, [(f"s{i}", "u", "g", g, "live", "t", v, "en", False, ts("2025-01-01 08:00:10"), None)
+                            for i, (g, v) in enumerate([("Just Chatting", 900), ("Quiet Game", None)])], schemas.LOADED["live_streams"])
+    videos = spark.createDataFrame([], schemas.LOADED["video_stats"])
+    out = cross_platform_popularity(players(spark, []), names(spark, []), streams, videos).collect()
+    assert [(r.game_key, r.platform_count) for r in out] == [("quiet game", 1)]

@@ -40,3 +40,13 @@ def test_stream_in_chunks_with_restart_equals_one_pass(spark, sf0001, scratch):
     assert streamed.count() == target.count() + expected_new.count()
     got = sorted(map(tuple, streamed.drop("ingested_at").exceptAll(target.drop("ingested_at")).collect()), key=str)
     assert got == sorted(map(tuple, expected_new.collect()), key=str)
+
+
+def test_landing_table_may_be_a_file_or_a_folder(spark, sf0001, scratch):
+    from snaptrend import jobs
+
+    tables = f"{scratch}/tables"
+    read_table(spark, sf0001, "player_counts").write.parquet(f"{tables}/player_counts.parquet")
+    read_table(spark, sf0001, "raw_landings").repartition(5).write.parquet(f"{tables}/raw_landings.parquet")
+    one, parts = (sorted(map(tuple, jobs.stream_ingest_player_counts(spark, d).drop("ingested_at").collect()), key=str) for d in (sf0001, tables))
+    assert one == parts and len(one) > read_table(spark, sf0001, "player_counts").count()
