@@ -23,7 +23,7 @@ END_ID = 1
 # Parts in which pieces of one length are ranked, so that a frequent length is not one task's work.
 RANK_PARTS = 64
 # Distinct words whose ids a Python worker remembers; later ones are remembered for their batch only.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 _words: dict[tuple, dict[str, bytes]] = {}
 
