@@ -148,15 +148,19 @@ def _slots(plan: list[tuple[int, dict[int, int]]]) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: sequences are gapless from 0 and hold at most ``capacity``.
 
+    Sequence ids are any numbers; negative ones mark pieces that fill a sequence alone.
+
     Any frame with a ``length`` between 1 and ``capacity`` will do; its other columns come back as they are, but
     for any of these two names. Repeated rows are packed as often as they occur.
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("whole")
     numbered = stored(pieces.select(whole, "length", F.monotonically_increasing_id().alias("row")), "pieces").withColumn(
         "part", F.pmod(F.xxhash64("row"), F.lit(RANK_PARTS)).cast("int"))
+    # a piece of full length, the most frequent kind, is a sequence by itself and needs no rank
+    full, numbered = numbered.where(F.col("length") == capacity), numbered.where(F.col("length") != capacity)
     counts = stored(numbered.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    if not all(0 < x <= capacity for x in histogram):
+    if not all(0 < x < capacity for x in histogram):
         raise ValueError(f"piece lengths must be between 1 and {capacity}")
     slots = _slots(plan_bins(histogram, capacity))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -175,6 +179,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         nth, copy = np.divmod(rank - run[:, 1], run[:, 2])
         return pd.DataFrame({"sequence_id": run[:, 3] + nth, "offset": run[:, 4] + copy * length})
 
-    placed = ranked.withColumn("slot", place("length", F.col("before") + F.col("nth")))
+    alone = F.struct((-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    placed = ranked.select("whole", place("length", F.col("before") + F.col("nth")).alias("slot")).union(
+        full.select("whole", alone.alias("slot")))
     kept = [F.col("whole")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
     return placed.select(*kept, "slot.sequence_id", "slot.offset")
