@@ -1,15 +1,17 @@
 """Snapshot selection: the newest and the previous snapshot of a table, and hour buckets.
 
-Anchors are scalar subqueries (``DataFrame.scalar()``), so the plan stays lazy, nothing is
-collected to the driver, and the comparison reaches the Parquet scan as a pushed filter.
+Snapshot anchors are scalar subqueries (``DataFrame.scalar()``), so those plans stay lazy and the
+comparison reaches the Parquet scan as a pushed filter.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrend.functions.timefns import hour_start, hours
+from snaptrend.functions.timefns import ntz
 
 
 def newest_time(df: DataFrame, ts: str = "collected_at") -> Column:
@@ -33,12 +35,14 @@ def previous_snapshot(df: DataFrame, ts: str = "collected_at") -> DataFrame:
 def hour_window(df: DataFrame, anchor_source: DataFrame, lag_hours: int = 0, ts: str = "collected_at") -> DataFrame:
     """Rows of ``df`` in the clock hour of (newest ``ts`` of ``anchor_source``) minus ``lag_hours``.
 
-    The hour start is computed inside one scalar subquery, so the lower bound reaches the Parquet scan
-    as a pushed filter and older row groups are skipped; the upper bound is derived from the same
-    subquery.
+    The newest time is read while the plan is built, so that both bounds are plain values: they reach the
+    Parquet scan as pushed filters and older row groups are skipped.
     """
-    lo = anchor_source.agg(hour_start(F.max(ts) - hours(lag_hours))).scalar()
-    return df.where((F.col(ts) >= lo) & (F.col(ts) < lo + hours(1)))
+    newest = anchor_source.agg(F.max(ts)).first()[0]
+    if newest is None:
+        return df.where(F.lit(False))
+    start = newest.replace(minute=0, second=0, microsecond=0) - timedelta(hours=lag_hours)
+    return df.where((F.col(ts) >= ntz(start)) & (F.col(ts) < ntz(start + timedelta(hours=1))))
 
 
 def snapshot_sequence(df: DataFrame, ts: str = "collected_at") -> DataFrame:

@@ -25,6 +25,14 @@ def test_snapshot_filter_reaches_the_scan(spark, sf0001):
     assert "ReadSchema: struct<app_id:string,player_count:bigint,collected_at:timestamp_ntz>" in plan
 
 
+def test_hour_bounds_reach_every_scan_of_the_streams(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # else the filters are cut short in the text
+    plan = _plan(jobs.stream_game_summary(spark, sf0001))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert scans and all("GreaterThanOrEqual(collected_at,2025" in line and "LessThan(collected_at,2025" in line for line in scans)
+
+
 @pytest.mark.parametrize("source,kind,transform", [
     ("steam", "players", "player_counts"), ("twitch", "streams", "live_streams"), ("youtube", "videos", "videos"),
 ])
