@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrend.llm import line_dedup, packing, quality_classifier, queries, secret_scan, simhash
+from snaptrend.llm import line_dedup, packing, queries, secret_scan, simhash
 from snaptrend.llm.common import corpus, stored
 from snaptrend.operators.joins import broadcast_if_small
 from snaptrend.session import run_folder
