@@ -15,7 +15,7 @@ from snaptrend.functions.text import is_game_category, is_plain_name, NON_GAME_C
 from snaptrend.functions.timefns import minute_start
 from snaptrend.operators.joins import broadcast_if_small
 from snaptrend.operators.snapshots import (
-    hour_window, latest_snapshot, newest_time, previous_snapshot, snapshot_sequence,
+    hour_window, latest_snapshot, previous_snapshot, snapshot_sequence,
 )
 
 # ---- players ------------------------------------------------------------------------------------
