@@ -1,6 +1,5 @@
 """Landing packer round trips and the cross-platform view against brute force."""
 
-
 from snaptrend import schemas
 from snaptrend.functions.timefns import ntz
 from snaptrend.plans import silver
