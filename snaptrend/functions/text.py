@@ -53,3 +53,9 @@ def match_name(name: Column) -> Column:
     cleaned = F.regexp_replace(F.lower(name), "[™®©]", "")
     cleaned = F.regexp_replace(cleaned, r"[^\p{L}\p{N}]+", " ")
     return F.nullif(F.trim(cleaned), F.lit(""))
+
+
+def name_key(name: Column) -> Column:
+    """A close matching form of a game name: trademark signs dropped, gaps made one space, lower case; NULL if empty."""
+    plain = F.regexp_replace(F.regexp_replace(name, "[™®©]", ""), r"[ \t\r\n]+", " ")
+    return F.nullif(F.lower(F.trim(plain)), F.lit(""))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrend.functions.timefns import ntz
-from snaptrend.plans import boards, cross_platform, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs, trends
+from snaptrend.plans import (
+    audit, boards, comparisons, cross_platform, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs, trends,
+)
 from snaptrend.schemas import with_ingested
 from snaptrend.session import run_folder
 from snaptrend.sinks.writers import replace_table
@@ -338,31 +340,40 @@ def _target(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> Data
 
 def _load(spark: SparkSession, tables_dir: str, spec: specs.TableSpec, folder: str,
           from_date: date = DEFAULT_LOAD_FROM, to_date: date = DEFAULT_LOAD_TO, run_at: datetime = DEFAULT_RUN_AT,
-          null_safe: bool = False, dedupe: bool = False) -> loads.LoadResult:
-    return loads.load_from_raw(
-        _raw(spark, tables_dir), _target(spark, tables_dir, spec), spec, from_date, to_date, run_at,
-        f"{folder}/silver/{spec.name}", f"{folder}/loaded/{spec.name}", null_safe=null_safe, dedupe=dedupe,
-    )
+          null_safe: bool = False, dedupe: bool = False, loaded_dir: str | None = None) -> loads.LoadResult:
+    """Loads raw slots into a merged copy of the given table or, with ``loaded_dir``, into the lasting table there.
+
+    A lasting table starts as the given one; later loads write only the days that change.
+    """
+    raw, silver_root = _raw(spark, tables_dir), f"{folder}/silver/{spec.name}"
+    if loaded_dir is None:
+        return loads.load_from_raw(raw, _target(spark, tables_dir, spec), spec, from_date, to_date, run_at, silver_root,
+                                   f"{folder}/loaded/{spec.name}", null_safe=null_safe, dedupe=dedupe)
+    path = f"{loaded_dir}/{spec.name}"
+    if loads.loaded_partitions(spark, spec, path) is None:
+        replace_table(loads.with_load_partition(_target(spark, tables_dir, spec)), path, [loads.PARTITION])
+    batch = loads.load_batch(raw, spec, silver_root, from_date, to_date)
+    return loads.load_in_place(batch, spec, path, run_at, f"{folder}/staging/{spec.name}", null_safe=null_safe, dedupe=dedupe)
 
 
-def load_player_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, specs.PLAYER_COUNTS, run_folder(spark, "load")).table
+def load_player_counts(spark: SparkSession, tables_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, specs.PLAYER_COUNTS, run_folder(spark, "load"), loaded_dir=loaded_dir).table
 
 
-def load_review_metas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, specs.REVIEW_METAS, run_folder(spark, "load")).table
+def load_review_metas(spark: SparkSession, tables_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, specs.REVIEW_METAS, run_folder(spark, "load"), loaded_dir=loaded_dir).table
 
 
-def load_live_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, specs.LIVE_STREAMS, run_folder(spark, "load")).table
+def load_live_streams(spark: SparkSession, tables_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, specs.LIVE_STREAMS, run_folder(spark, "load"), loaded_dir=loaded_dir).table
 
 
-def load_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, specs.TOP_CATEGORIES, run_folder(spark, "load")).table
+def load_top_categories(spark: SparkSession, tables_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, specs.TOP_CATEGORIES, run_folder(spark, "load"), loaded_dir=loaded_dir).table
 
 
-def load_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, specs.VIDEO_STATS, run_folder(spark, "load")).table
+def load_videos(spark: SparkSession, tables_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, specs.VIDEO_STATS, run_folder(spark, "load"), loaded_dir=loaded_dir).table
 
 
 def load_tables_full_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,21 +392,33 @@ def merge_new_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- mart refreshes -----------------------------------------------------------------------------------
 
-def refresh_marts(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
-    """Appends every mart to its table in ``marts_dir``, where history builds up; by default in a new folder."""
-    summary = stream_game_summary(spark, tables_dir)
-    view_trend = video_view_trend(spark, tables_dir)
+def _refresh(tables: Tables, marts_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Appends the eight marts over ``tables`` to their tables in ``marts_dir``: row counts, and what was appended."""
+    spark, folder = tables.spark, run_folder(tables.spark, "refresh")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        """Written once, as several marts need it."""
+        replace_table(df, f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    summary = kept(marts.stream_game_summary(tables.live_streams), "stream_game_summary")
+    view_trend = kept(marts.video_view_trend(tables.video_stats), "video_view_trend")
     computed = {
-        "player_overview": player_overview(spark, tables_dir),
-        "popular_games": popular_games(spark, tables_dir),
-        "top_rated_games": top_rated_games(spark, tables_dir),
+        "player_overview": marts.player_overview(tables.player_counts, tables.app_names),
+        "popular_games": marts.popular_games(tables.player_counts, tables.review_metas, tables.app_names, tables.app_images),
+        "top_rated_games": marts.top_rated_games(tables.review_metas, tables.app_names, tables.app_images),
         "stream_game_summary": summary,
         "stream_overview": marts.stream_overview(summary),
         "video_view_trend": view_trend,
-        "video_like_trend": video_like_trend(spark, tables_dir),
+        "video_like_trend": marts.video_like_trend(tables.video_stats),
         "video_overview": marts.video_overview(view_trend),
     }
-    return refresh.append_marts(spark, computed, marts_dir or run_folder(spark, "marts"))
+    return refresh.append_marts(spark, computed, marts_dir), computed
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Appends every mart to its table in ``marts_dir``, where history builds up; by default in a new folder."""
+    return _refresh(_t(spark, tables_dir), marts_dir or run_folder(spark, "marts"))[0]
 
 
 def popular_games_rerun_safe(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
@@ -416,6 +439,36 @@ def raw_to_stream_game_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boards.stream_game_board(marts.stream_game_summary(merged))
 
 
+def raw_to_discount_changes(spark: SparkSession, tables_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    merged = _load(spark, tables_dir, specs.DISCOUNTS, run_folder(spark, "raw-to-discounts"), loaded_dir=loaded_dir).table
+    return trends.discount_changes(merged, read_table(spark, tables_dir, "app_names"))
+
+
+def raw_to_platform_board(spark: SparkSession, tables_dir: str, loaded_dir: str | None = None,
+                          marts_dir: str | None = None) -> DataFrame:
+    """The whole scheduled run: loads every platform's raw files, refreshes the marts and returns the home-page lists.
+
+    Loaded tables and marts last between runs in the two folders; by default they are in the folder of this run.
+    """
+    folder = run_folder(spark, "scheduled-run")
+    merged = {s.name: _load(spark, tables_dir, s, folder, loaded_dir=loaded_dir).table for s in specs.LOADED_SPECS}
+    _, made = _refresh(Tables(spark, tables_dir, merged), marts_dir or f"{folder}/marts")
+    return boards.platform_board(made["player_overview"], made["video_overview"], made["stream_overview"])
+
+
+def overview_endpoint_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three overview marts as every past run would have filled them, and the top ten served from each."""
+    t, folder = _t(spark, tables_dir), run_folder(spark, "overview-history")
+    histories = {
+        "steam": marts.player_overview_history(t.player_counts, t.app_names),
+        "youtube": marts.video_overview_history(t.video_stats),
+        "twitch": marts.stream_overview_history(t.live_streams),
+    }
+    for platform, history in histories.items():
+        replace_table(history, f"{folder}/{platform}")
+    return boards.overview_feeds({p: spark.read.schema(h.schema).parquet(f"{folder}/{p}") for p, h in histories.items()})
+
+
 # ---- streams --------------------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> DataFrame:
@@ -469,6 +522,33 @@ def category_daily_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.category_daily_viewing(_t(spark, tables_dir).live_streams)
 
 
+def channel_view_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.channel_view_growth(_t(spark, tables_dir).video_stats)
+
+
+def discount_player_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return comparisons.discount_player_lift(t.discounts, t.player_counts)
+
+
+def player_viewer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return comparisons.player_viewer_comparison(t.player_counts, t.app_names, t.live_streams)
+
+
+def genre_audience_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return comparisons.genre_audience_comparison(t.player_counts, t.app_names, t.live_streams, t.game_catalog)
+
+
+def snapshot_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and extra polls, repeated rows and rows without a load time, per loaded table and day."""
+    return audit.snapshot_gap_report({
+        s.name: (read_table(spark, tables_dir, s.name), audit.HOURLY_POLLS if s.hourly else audit.DAILY_POLLS)
+        for s in specs.SPECS.values()
+    })
+
+
 # ---- cross-platform view ------------------------------------------------------------------------
 
 def cross_platform_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ directions, parsed changes), computed as DataFrame transforms so any client gets
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +20,31 @@ RATIO_TIER_CUTS = (85, 75, 50)  # positive-review percent, inclusive
 VIDEO_TIER_CUTS = (100, 90, 70, 50, 30)  # displayed growth percent, exclusive
 
 
+# Name, value and change columns of each platform's overview.
+OVERVIEW_COLUMNS = {
+    "steam": ("game_name", "steam_player_count", "steam_player_increase"),
+    "youtube": ("title", "current_view_count", "view_count_change"),
+    "twitch": ("game_name", "twitch_viewer_count", "twitch_viewer_increase"),
+}
+
+
+def overview_feeds(overviews: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
+    """The top ``k`` rows of each platform's overview mart in one shape: what the overview pages are served."""
+    feeds = None
+    for platform, mart in overviews.items():
+        shaped = mart.select(
+            *[F.col(c).alias(name) for name, c in zip(("name", "value", "change"), OVERVIEW_COLUMNS[platform])], "collected_at")
+        top = top_k_with_position(shaped, total_order(shaped.columns, ["value"]), k)
+        feed = top.select(F.lit(platform).alias("platform"), "position", *shaped.columns)
+        feeds = feed if feeds is None else feeds.unionByName(feed)
+    return feeds
+
+
 def platform_board(player_overview: DataFrame, video_overview: DataFrame, stream_overview: DataFrame,
                    k: int = 10) -> DataFrame:
     """The three platforms' top-``k`` lists in one shape: platform, position, name, value, change, direction."""
-    parts = [
-        ("steam", player_overview, "game_name", "steam_player_count", "steam_player_increase"),
-        ("youtube", video_overview, "title", "current_view_count", "view_count_change"),
-        ("twitch", stream_overview, "game_name", "twitch_viewer_count", "twitch_viewer_increase"),
-    ]
-    boards = []
-    for platform, df, name, value, change in parts:
-        shaped = df.select(F.col(name).alias("name"), F.col(value).alias("value"), F.col(change).alias("change"))
-        top = top_k_with_position(shaped, total_order(["name", "value", "change"], ["value"]), k)
-        boards.append(top.select(F.lit(platform).alias("platform"), "position", "name", "value", "change"))
-    board = boards[0].unionByName(boards[1]).unionByName(boards[2])
-    return board.withColumn("direction", metrics.direction(F.col("change")))
+    feeds = overview_feeds({"steam": player_overview, "youtube": video_overview, "twitch": stream_overview}, k)
+    return feeds.drop("collected_at").withColumn("direction", metrics.direction(F.col("change")))
 
 
 def most_played_board(popular: DataFrame) -> DataFrame:
@@ -99,3 +111,10 @@ def natural_name_board(popular: DataFrame) -> DataFrame:
     rows = popular.select(*cols).withColumn("_key", natural_key(F.col("game_name")))
     order = total_order(cols, ["game_name"], [F.col("_key").asc_nulls_last(), F.col("game_name").asc_nulls_last()])
     return with_position(rows, order).select("position", *cols)
+
+
+def sorted_board(board: DataFrame, column: str, descending: bool = True) -> DataFrame:
+    """A leaderboard ordered by any of its columns, NULLs last, with positions counted anew."""
+    shown = [c for c in board.columns if c != "position"]
+    first = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_last()
+    return with_position(board.select(*shown), total_order(shown, [column], [first])).select("position", *shown)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrend.functions.timefns import ntz
@@ -97,6 +97,15 @@ def with_load_partition(df: DataFrame, ts: str = "collected_at") -> DataFrame:
     return df.withColumn(PARTITION, F.col(ts).cast("date"))
 
 
+def loaded_partitions(spark: SparkSession, spec: TableSpec, table_path: str) -> DataFrame | None:
+    """The partitioned loaded table at ``table_path``; None when nothing is there yet."""
+    schema = with_load_partition(spark.createDataFrame([], with_ingested(spec.schema))).schema
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException:
+        return None
+
+
 def load_in_place(batch: DataFrame, spec: TableSpec, table_path: str, run_at: datetime, staging_path: str,
                   null_safe: bool = False, dedupe: bool = False) -> LoadResult:
     """Insert-only load into a ``slot_date``-partitioned loaded table, rewriting only touched partitions.
@@ -108,9 +117,8 @@ def load_in_place(batch: DataFrame, spec: TableSpec, table_path: str, run_at: da
     """
     spark = batch.sparkSession
     columns = [f.name for f in with_ingested(spec.schema).fields]
-    try:
-        target = spark.read.parquet(table_path).select(*columns, PARTITION)
-    except AnalysisException:  # the table does not exist yet
+    target = loaded_partitions(spark, spec, table_path)
+    if target is None:
         target = with_load_partition(spark.createDataFrame([], with_ingested(spec.schema)))
     inserted = new_rows(batch, target.select(*columns), spec.keys, null_safe=null_safe, dedupe=dedupe)
     if "ingested_at" not in inserted.columns:
@@ -129,8 +137,8 @@ def load_in_place(batch: DataFrame, spec: TableSpec, table_path: str, run_at: da
     stamped.write.mode("overwrite").partitionBy(PARTITION).parquet(staging_path)
     metrics = obs.get
     (
-        spark.read.parquet(staging_path).write.mode("overwrite")
+        spark.read.schema(stamped.schema).parquet(staging_path).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table_path)
     )
-    table = spark.read.parquet(table_path).select(*columns)
+    table = spark.read.schema(stamped.schema).parquet(table_path).select(*columns)
     return LoadResult(table, batch.count(), int(metrics["inserted"]), int(metrics["stamped"]), table.count())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snaptrend.functions import metrics
 from snaptrend.functions.text import is_game_category, is_plain_name, NON_GAME_CATEGORIES, PLAIN_NAME_PATTERN
-from snaptrend.functions.timefns import minute_start
+from snaptrend.functions.timefns import hour_start, hours, minute_start
 from snaptrend.operators.joins import broadcast_if_small
 from snaptrend.operators.snapshots import (
     hour_window, latest_snapshot, previous_snapshot, snapshot_sequence,
@@ -160,38 +160,44 @@ def stream_game_summary(streams: DataFrame, min_viewers: int = 100, excluded: tu
     streamer is the busiest of the game's rows in the minute of the group's last row
     (``top_scope="snapshot"``: of the whole newest hour, unfiltered).
     """
-    hour_rows = hour_window(streams, streams)
-    current = _qualifying(hour_rows, min_viewers, excluded, pattern)
-    groups = current.groupBy("game_id", "game_name").agg(
+    summary = _poll_summaries(
+        hour_window(streams, streams), hour_window(streams, streams, lag_hours), min_viewers, excluded, lag_hours, symmetric, top_scope, pattern)
+    return summary.drop("poll")
+
+
+def stream_game_summary_history(streams: DataFrame, min_viewers: int = 100, excluded: tuple[str, ...] = NON_GAME_CATEGORIES,
+                                lag_hours: int = 4, pattern: str = PLAIN_NAME_PATTERN) -> DataFrame:
+    """The stream summary of every clock hour at once, as if each had been the newest; ``poll`` names the hour."""
+    return _poll_summaries(streams, streams, min_viewers, excluded, lag_hours, False, "minute", pattern)
+
+
+def _poll_summaries(rows: DataFrame, earlier: DataFrame, min_viewers: int, excluded: tuple[str, ...], lag_hours: int,
+                    symmetric: bool, top_scope: str, pattern: str) -> DataFrame:
+    """Summary of each clock hour of ``rows`` against the hour ``lag_hours`` before it in ``earlier``."""
+    rows = rows.withColumn("poll", hour_start(F.col("collected_at")))
+    groups = _qualifying(rows, min_viewers, excluded, pattern).groupBy("poll", "game_id", "game_name").agg(
         F.count("id").alias("total_streams"),
         F.sum("viewer_count").alias("total_viewers"),
         F.bool_or("is_mature").alias("is_mature_content"),
         F.max("collected_at").alias("collected_at"),
     )
     if top_scope == "minute":
-        top = _busiest(hour_rows.withColumn("_minute", minute_start(F.col("collected_at"))), ["game_id", "_minute"])
-        top = top.withColumnRenamed("game_id", "_t_game")
-        groups = groups.join(
-            top, (groups["game_id"] == top["_t_game"]) & (minute_start(groups["collected_at"]) == top["_minute"]), "left"
-        )
+        minute = minute_start(F.col("collected_at"))
+        groups = groups.withColumn("_within", minute)
+        top = _busiest(rows.withColumn("_within", minute), ["game_id", "_within"])
     elif top_scope == "snapshot":
-        top = _busiest(hour_rows, ["game_id"]).withColumnRenamed("game_id", "_t_game")
-        groups = groups.join(top, groups["game_id"] == top["_t_game"], "left")
+        groups = groups.withColumn("_within", F.col("poll"))
+        top = _busiest(rows.withColumn("_within", F.col("poll")), ["game_id", "_within"])
     else:
         raise ValueError(f"top_scope must be 'minute' or 'snapshot', not {top_scope!r}")
-
-    earlier = hour_window(streams, streams, lag_hours)
     if symmetric:
         earlier = _qualifying(earlier, min_viewers, excluded, pattern)
-    before = earlier.groupBy(F.col("game_id").alias("_b_game"), F.col("game_name").alias("_b_name")).agg(
-        F.sum("viewer_count").alias("_before")
-    )
-    joined = groups.join(
-        before, (groups["game_id"] == before["_b_game"]) & (groups["game_name"] == before["_b_name"]), "left"
-    )
+    before = earlier.groupBy((hour_start(F.col("collected_at")) + hours(lag_hours)).alias("poll"), "game_id", "game_name").agg(
+        F.sum("viewer_count").alias("_before"))
+    joined = groups.join(top, ["game_id", "_within"], "left").join(before, ["poll", "game_id", "game_name"], "left")
     return joined.where(F.col("total_viewers") > 0).select(
         "game_name", "top_streamer", "total_streams", "total_viewers",
-        (F.col("total_viewers") - F.col("_before")).alias("viewer_increase"), "is_mature_content", "collected_at",
+        (F.col("total_viewers") - F.col("_before")).alias("viewer_increase"), "is_mature_content", "collected_at", "poll",
     )
 
 
@@ -211,10 +217,19 @@ def stream_overview(summary: DataFrame, latest: str = "exact") -> DataFrame:
         kept = hour_window(positive, positive)
     else:
         raise ValueError(f"latest must be 'exact' or 'hour', not {latest!r}")
-    return kept.select(
-        "game_name", F.col("total_viewers").alias("twitch_viewer_count"),
-        F.col("viewer_increase").alias("twitch_viewer_increase"), "collected_at",
-    )
+    return kept.select(*_stream_overview_columns())
+
+
+def _stream_overview_columns() -> list[Column]:
+    return [F.col("game_name"), F.col("total_viewers").alias("twitch_viewer_count"),
+            F.col("viewer_increase").alias("twitch_viewer_increase"), F.col("collected_at")]
+
+
+def stream_overview_history(streams: DataFrame) -> DataFrame:
+    """The stream overview of every clock hour at once, as if each had been the newest."""
+    summary = stream_game_summary_history(streams)
+    newest = summary.groupBy("poll").agg(F.max("collected_at").alias("collected_at"))
+    return summary.join(newest, ["poll", "collected_at"]).select(*_stream_overview_columns())
 
 
 # ---- videos -----------------------------------------------------------------------------------------
@@ -232,20 +247,16 @@ LIKE_TREND_COLUMNS = [
 def _video_pairs(videos: DataFrame, measure: str) -> DataFrame:
     # Whole-row repeats count once. The anchors do not change under de-duplication, so they are taken
     # from the table itself and only the two snapshot slices are de-duplicated (not the whole history).
-    current = latest_snapshot(videos).distinct()
-    prev = (
-        previous_snapshot(videos).distinct()
-        .select(F.col("video_id").alias("_p_video"), F.col(measure).alias("_prev"))
-    )
-    return current.join(prev, F.col("video_id") == F.col("_p_video"), "left")
+    return _with_previous(latest_snapshot(videos), previous_snapshot(videos), measure, ["video_id"])
 
 
-def video_view_trend(videos: DataFrame) -> DataFrame:
-    """Each video of the newest snapshot (whole-row repeats once) with current and previous views,
-    the signed change text and the growth percent against the previous view count."""
-    p = _video_pairs(videos, "view_count")
+def _with_previous(current: DataFrame, previous: DataFrame, measure: str, on: list[str]) -> DataFrame:
+    return current.distinct().join(previous.distinct().select(*on, F.col(measure).alias("_prev")), on, "left")
+
+
+def _view_trend(pairs: DataFrame) -> DataFrame:
     change = F.col("view_count") - F.col("_prev")
-    return p.select(
+    return pairs.select(
         "video_id", "title", "channel_id", "channel_title",
         F.col("view_count").alias("current_view_count"), F.col("_prev").alias("previous_view_count"),
         metrics.signed_change_text(F.col("view_count"), F.col("_prev")).alias("view_change_text"),
@@ -254,6 +265,20 @@ def video_view_trend(videos: DataFrame) -> DataFrame:
     )
 
 
+def video_view_trend(videos: DataFrame) -> DataFrame:
+    """Each video of the newest snapshot (whole-row repeats once) with current and previous views,
+    the signed change text and the growth percent against the previous view count."""
+    return _view_trend(_video_pairs(videos, "view_count"))
+
+
+def video_overview_history(videos: DataFrame) -> DataFrame:
+    """The video overview of every snapshot at once, as if each had been the newest."""
+    calendar = broadcast_if_small(snapshot_sequence(videos))
+    current = videos.join(calendar, videos["collected_at"] == calendar["snapshot_at"]).drop("snapshot_at")
+    previous = videos.withColumnRenamed("collected_at", "previous_at")
+    return video_overview(_view_trend(_with_previous(current, previous, "view_count", ["video_id", "previous_at"])))
+
+
 def video_like_trend(videos: DataFrame) -> DataFrame:
     """The same for likes, also carrying the current view count."""
     p = _video_pairs(videos, "like_count")

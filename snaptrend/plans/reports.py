@@ -104,8 +104,3 @@ def stream_game_feed(summary: DataFrame, k: int = 100) -> DataFrame:
     """``k`` summary rows, largest viewer increase first (NULLs last), then most viewers."""
     lead = ["viewer_increase", "total_viewers"]
     return _positioned(summary, SUMMARY_COLUMNS, lead, k)
-
-
-def overview_top(mart: DataFrame, measure: str, k: int = 10) -> DataFrame:
-    """The serving endpoints' top ``k`` of an overview mart by ``measure``."""
-    return _positioned(mart, mart.columns, [measure], k)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaptrend.functions import metrics
+from snaptrend.functions.text import name_key
 from snaptrend.functions.timefns import hour_start
 
 
@@ -16,15 +18,20 @@ def _newest_two(table: DataFrame, period: Column) -> DataFrame:
     return dated.join(F.broadcast(ages), "period")  # two rows
 
 
+def daily_prices(discounts: DataFrame) -> DataFrame:
+    """The last row of every app and ``day``; among rows of equal time the smallest by price, discount and currency."""
+    value = ("final_price", "discount_percent", "currency")
+    last = Window.partitionBy("app_id", "day").orderBy(F.desc("collected_at"), *[F.asc_nulls_last(c) for c in value])
+    dated = discounts.withColumn("day", F.col("collected_at").cast("date"))
+    return dated.withColumn("nth", F.row_number().over(last)).where("nth = 1")
+
+
 def discount_changes(discounts: DataFrame, names: DataFrame) -> DataFrame:
     """Each app's newest daily price against the day before it.
 
-    A day's price is its last row; among rows of equal time the smallest. Changes are NULL where either side is,
-    and between currencies.
+    Changes are NULL where either side is, and between currencies.
     """
-    value = ("final_price", "discount_percent", "currency")
-    last = Window.partitionBy("app_id", "age").orderBy(F.desc("collected_at"), *[F.asc_nulls_last(c) for c in value])
-    prices = _newest_two(discounts, F.col("collected_at").cast("date")).withColumn("nth", F.row_number().over(last)).where("nth = 1")
+    prices = daily_prices(_newest_two(discounts, F.col("collected_at").cast("date")))
     before = prices.where("age = 1").select(
         "app_id", F.col("final_price").alias("previous_final_price"), F.col("discount_percent").alias("previous_discount_percent"),
         F.col("currency").alias("previous_currency"))
@@ -69,13 +76,9 @@ def catalog_enriched_popularity(players: DataFrame, names: DataFrame, catalog: D
 
     Names match without regard to case, trademark signs and the width of gaps.
     """
-    def key(name: str) -> Column:
-        plain = F.regexp_replace(F.regexp_replace(name, "[™®©]", ""), r"[ \t\r\n]+", " ")
-        return F.nullif(F.lower(F.trim(plain)), F.lit(""))
-
     newest = players.where(F.col("collected_at") == players.agg(F.max("collected_at")).scalar()).distinct()
-    named = newest.join(names.where("app_name is not null").select("app_id", "app_name"), "app_id").withColumn("key", key("app_name"))
-    records = catalog.select(key("name").alias("key"), F.col("id").alias("catalog_id"), "genres", "rating", "ratings_count")
+    named = newest.join(names.where("app_name is not null").select("app_id", "app_name"), "app_id").withColumn("key", name_key(F.col("app_name")))
+    records = catalog.select(name_key(F.col("name")).alias("key"), F.col("id").alias("catalog_id"), "genres", "rating", "ratings_count")
     return named.join(records, "key", "left").select(
         "app_id", F.col("app_name").alias("game_name"), "player_count", "catalog_id", "genres", "rating", "ratings_count", "collected_at")
 
@@ -102,3 +105,23 @@ def category_daily_viewing(streams: DataFrame) -> DataFrame:
     return averages.join(every, "day").join(ids, ["day", "game_id"]).join(names, ["day", "game_id"]).select(
         "game_id", "day", "game_name", "broadcasts", "average_viewers", "peak_viewers",
         (F.col("average_viewers") * 100 / F.nullif("all_viewers", F.lit(0))).alias("share_pct"))
+
+
+def channel_view_growth(videos: DataFrame) -> DataFrame:
+    """Views that each channel's videos gained per day since they were last seen, with growth rate.
+
+    A video's state on a day is its last row with a view count; a video seen for the first time gains nothing.
+    """
+    last = Window.partitionBy("video_id", "day").orderBy(
+        F.desc("collected_at"), F.desc("view_count"), F.asc_nulls_last("channel_id"), F.asc_nulls_last("channel_title"))
+    counted = videos.where("view_count is not null").withColumn("day", F.col("collected_at").cast("date"))
+    states = counted.withColumn("nth", F.row_number().over(last)).where("nth = 1")
+    gain = F.col("view_count") - F.lag("view_count").over(Window.partitionBy("video_id").orderBy("day"))
+    # by exact time first: the last state's title, and few rows for a channel with many videos
+    timed = states.withColumn("gain", F.coalesce(gain, F.lit(0))).groupBy("channel_id", "day", "collected_at").agg(
+        F.min("channel_title").alias("channel_title"), F.count("*").alias("video_count"),
+        F.sum("view_count").alias("total_views"), F.sum("gain").alias("views_gained"))
+    return timed.groupBy("channel_id", "day").agg(
+        F.max_by("channel_title", "collected_at").alias("channel_title"), F.sum("video_count").alias("video_count"),
+        F.sum("total_views").alias("total_views"), F.sum("views_gained").alias("views_gained"),
+    ).withColumn("growth_rate", metrics.positive_growth_rate(F.col("views_gained"), F.col("total_views")))

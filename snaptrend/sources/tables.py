@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptrend.schemas import LOADED
@@ -18,13 +20,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).player_counts``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, d).player_counts``. ``newer`` frames replace some."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, newer: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.newer = newer or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in LOADED:
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        return self.newer[name] if name in self.newer else read_table(self.spark, self.tables_dir, name)

@@ -173,3 +173,24 @@ def test_a_second_run_skips_slots_with_output(spark, scratch):
     run = lambda **options: ingest.ingest(files, specs.PLAYER_COUNTS, f"{scratch}/silver", **options).report.count()
     back = lambda force: ingest.backfill(files, specs.PLAYER_COUNTS, f"{scratch}/silver", "2025-01-12", "2025-01-12", force=force).report.count()
     assert [run(), run(), run(force=True), back(False), back(True)] == [3, 0, 3, 0, 3]
+
+
+def test_prices_and_images_of_keyed_documents(spark):
+    price = '{"1": {"success": true, "data": {"price_overview": {"currency": "KRW", "initial": 200, "final": 150, "discount_percent": 25}}},' \
+            ' "2": {"success": true, "data": []}, "3": {"success": false, "data": {"price_overview": {"final": 1}}}, "4": null}'
+    files = raw(spark, [("steam/discounts/2025-01-12/combined_discounts_0000_2025-01-12_00-00-10.json", "2025-01-11 19:00:00", price)])
+    found = silver.discounts(silver.prepare(files, "steam", "discounts")).select(*specs.DISCOUNTS.columns).collect()
+    at = ts("2025-01-12 00:00:10")
+    assert sorted(map(tuple, found), key=str) == [("1", "KRW", 200, 150, 25, at), ("2", None, None, None, None, at), ("3", None, None, None, None, at)]
+    details = '{"1": {"success": true, "data": {"header_image": "h", "capsule_image": "c", "capsule_imagev5": 5}}, "2": {"success": false}}'
+    files = raw(spark, [("steam/details/2025-01-12/combined_details_0000.json", "2025-01-11 19:00:00", details)])
+    found = silver.game_images(silver.prepare(files, "steam", "details")).collect()
+    assert sorted(tuple(r)[:6] for r in found) == [("1", "h", "c", None, None, None), ("2", None, None, None, None, None)]
+
+
+def test_detailed_videos_keep_lists_and_text(spark):
+    doc = '[{"id": "v", "snippet": {"publishedAt": "2025-01-10T09:00:01Z", "description": "d", "channelId": "c", "title": "t",' \
+          ' "channelTitle": "n", "tags": ["a", "b"]}, "statistics": {"viewCount": "12", "likeCount": "3", "commentCount": "x"}}]'
+    files = raw(spark, [("youtube/videos/2025-01-12/04/youtube_videos_0000_2025-01-12_04-00-28.json", "2025-01-11 19:00:00", doc)])
+    found = silver.video_details(silver.prepare(files, "youtube", "videos")).first()
+    assert tuple(found)[:11] == ("v", "2025-01-10T09:00:01Z", "c", "t", "d", "n", ["a", "b"], 12, 3, None, ts("2025-01-12 04:00:28"))
