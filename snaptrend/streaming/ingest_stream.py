@@ -49,13 +49,19 @@ def read_landing_table_stream(spark: SparkSession, path: str, max_files_per_trig
 
 def merge_batch(files: DataFrame, spec: TableSpec, target_path: str,
                 slot_metadata: DataFrame | None = None) -> None:
-    """Transforms one batch of raw files and appends its new distinct rows to the loaded table."""
+    """Transforms one batch of raw files and appends its new distinct rows to the loaded table.
+
+    The merge needs the batch's rows and their time range, so the parsed rows are kept: documents are parsed once.
+    """
     spark = files.sparkSession
-    rows = spec.transform(prepare(files, spec.source, spec.kind, slot_metadata)).select(*spec.columns)
-    target = spark.read.schema(with_ingested(spec.schema)).parquet(target_path)
-    fresh = new_rows(rows, target, spec.keys, null_safe=True, dedupe=True)
-    now_seoul = utc_to_seoul(instant_to_utc(F.current_timestamp()))
-    fresh.withColumn("ingested_at", now_seoul).write.mode("append").parquet(target_path)
+    rows = spec.transform(prepare(files, spec.source, spec.kind, slot_metadata)).select(*spec.columns).persist()
+    try:
+        target = spark.read.schema(with_ingested(spec.schema)).parquet(target_path)
+        fresh = new_rows(rows, target, spec.keys, null_safe=True, dedupe=True)
+        now_seoul = utc_to_seoul(instant_to_utc(F.current_timestamp()))
+        fresh.withColumn("ingested_at", now_seoul).write.mode("append").parquet(target_path)
+    finally:
+        rows.unpersist()
 
 
 def start_ingest_stream(raw_stream: DataFrame, spec: TableSpec, target_path: str, checkpoint: str,
@@ -69,12 +75,8 @@ def start_ingest_stream(raw_stream: DataFrame, spec: TableSpec, target_path: str
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.where(F.col("file_path").startswith(f"{spec.source}/{spec.kind}/")).persist()
-        try:
-            meta = slot_metadata() if slot_metadata is not None else None
-            merge_batch(batch, spec, target_path, meta)
-        finally:
-            batch.unpersist()
+        batch = batch.where(F.col("file_path").startswith(f"{spec.source}/{spec.kind}/"))
+        merge_batch(batch, spec, target_path, slot_metadata() if slot_metadata is not None else None)
 
     writer = raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
