@@ -1,8 +1,8 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Distinct lines get MinHash signatures over their character shingles. Lines that agree on a whole band of
-the signature are compared by the exact Jaccard similarity of their shingles, linked lines are joined into
-components, and the first line of each component stays.
+the signature and on most of its single bits are compared by the exact Jaccard similarity of their shingles,
+linked lines are joined into components, and the first line of each component stays.
 """
 
 from __future__ import annotations
@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 
 from snaptrend.llm.common import colliding_groups, connected_components, link_groups, stored
 
-# A power of two.
-SHINGLE_CHARS = 8
+# A power of two. Short, as one changed character costs a line up to so many shingles: a line of 100 characters
+# with another word in it still has the least similarity.
+SHINGLE_CHARS = 4
 SIMILARITY = 0.8
-# Lines at the least similarity share a band with a probability of 1 - (1 - 0.8 ** 4) ** 10 = 99.5 %.
-BANDS = 10
-BAND_ROWS = 4
+# Lines at the least similarity share a band with a probability of 1 - (1 - 0.8 ** 5) ** 14 = 99.6 %.
+BANDS = 14
+BAND_ROWS = 5
+# Most bits in which the 64-bit marks of two similar lines differ. One bit in ten does at the least similarity,
+# so that one such pair in 10,000 has more.
+MARK_RADIUS = 16
+# In a bucket with more lines, those without a near mark up to here all stay candidates.
+MOST_STEPS = 10_000
 BATCH_TEXTS = 256
+BATCH_LINES = 500
 
 _MIX = np.random.default_rng(7).integers(0, 2**32, size=(2, BANDS * BAND_ROWS), dtype=np.uint32)
 
@@ -32,14 +39,17 @@ def _rolling(text: str) -> np.ndarray:
     """64-bit hashes of the ``SHINGLE_CHARS`` characters from every place of ``text``."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     base, width = 0x9E3779B97F4A7C15, 1
-    while width < SHINGLE_CHARS:  # of 2, 4 and 8 characters
+    while width < SHINGLE_CHARS:  # of 2, then 4 characters
         codes = codes[:-width] * np.uint64(base) + codes[width:]
         base, width = base * base % 2**64, 2 * width
     return codes
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One row of ``BANDS`` keys per line. A line shorter than a shingle is one shingle."""
+def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of ``BANDS`` keys per line, and its mark: a bit of each of the signature's first 64 values.
+
+    A line shorter than a shingle is one shingle.
+    """
     gap = SHINGLE_CHARS - 1
     lengths = np.array([len(line) for line in lines])
     codes = _rolling(("\0" * gap).join([*lines, ""]))
@@ -47,14 +57,33 @@ def band_keys(lines: list[str]) -> np.ndarray:
     starts = np.cumsum([0, *(lengths[:-1] + gap)])
     cuts = np.column_stack([starts, starts + np.maximum(lengths - gap, 1)]).ravel()
     cuts = cuts[:-1] if cuts[-1] >= len(codes) else cuts
-    keys = np.empty((len(lines), BANDS), dtype=np.uint64)
+    keys, marks, mixed = np.empty((len(lines), BANDS), dtype=np.uint64), np.zeros(len(lines), dtype=np.uint64), np.empty_like(codes)
     for band in range(BANDS):
         key = np.full(len(lines), band, dtype=np.uint64)
         for i in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
-            least = np.minimum.reduceat((codes ^ _MIX[0, i]) * (_MIX[1, i] | np.uint32(1)), cuts)[::2]
+            np.bitwise_xor(codes, _MIX[0, i], out=mixed)
+            np.multiply(mixed, _MIX[1, i] | np.uint32(1), out=mixed)
+            least = np.minimum.reduceat(mixed, cuts)[::2]
+            if i < 64:
+                marks |= (least >> np.uint32(8) & np.uint32(1)).astype(np.uint64) << np.uint64(i)
             key = (key ^ (key >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) + least
         keys[:, band] = key ^ (key >> np.uint64(32))
-    return keys
+    return keys, marks
+
+
+def with_near_marks(buckets: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by bucket, have another row with a near mark in their bucket."""
+    found, at, step = np.zeros(len(marks), dtype=bool), np.arange(len(marks)), 1
+    while True:
+        at = at[at < len(marks) - step]
+        at = at[buckets[at] == buckets[at + step]]
+        if not at.size:
+            return found
+        if step > MOST_STEPS:
+            return found | np.isin(buckets, buckets[at])
+        near = at[np.bitwise_count(marks[at] ^ marks[at + step]) <= MARK_RADIUS]
+        found[near] = found[near + step] = True
+        step += 1
 
 
 def shingles(line: str) -> np.ndarray:
@@ -100,18 +129,34 @@ def _line_id(line: Column) -> Column:
 
 
 def _entries(texts: DataFrame) -> DataFrame:
-    """Band keys of the lines of ``texts`` (text), as (bucket, node)."""
+    """Band keys of the lines of ``texts`` (text) that share one with a line of a near mark, as (bucket, node)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 found = {line for text in batch.column(0).slice(at, BATCH_TEXTS).to_pylist() for line in (text or "").split("\n")}
-                if lines := [line for line in found if line and not line.isspace()]:
-                    ids = np.array([xxhash.xxh64_intdigest(line.encode(), 42) for line in lines], dtype=np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(band_keys(lines).view(np.int64).ravel()), pa.array(np.repeat(ids, BANDS))], ["bucket", "node"])
-
-    return texts.mapInArrow(sign, "bucket long, node long")
+                lines = [line for line in found if line and not line.isspace()]
+                for part in (lines[i:i + BATCH_LINES] for i in range(0, len(lines), BATCH_LINES)):
+                    ids = np.array([xxhash.xxh64_intdigest(line.encode(), 42) for line in part], dtype=np.uint64)
+                    keys, marks = band_keys(part)
+                    columns = [keys.ravel(), np.repeat(ids, BANDS), np.repeat(marks, BANDS)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["bucket", "node", "mark"])
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = [np.zeros(0, dtype=np.int64)] * 3
+        for batch in batches:
+            rows = [np.concatenate([old, new.to_numpy()]) for old, new in zip(waiting, batch.columns)]
+            end = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0  # the last bucket may go on
+            waiting = [column[end:] for column in rows]
+            yield near([column[:end] for column in rows])
+        yield near(waiting)
+
+    def near(rows: list[np.ndarray]) -> pa.RecordBatch:
+        kept = with_near_marks(rows[0], rows[2].view(np.uint64))
+        return pa.RecordBatch.from_arrays([pa.array(column[kept]) for column in rows[:2]], ["bucket", "node"])
+
+    signed = texts.mapInArrow(sign, "bucket long, node long, mark long")
+    return signed.repartition("bucket").distinct().sortWithinPartitions("bucket").mapInArrow(narrow, "bucket long, node long")
 
 
 def line_components(texts: DataFrame, lines: DataFrame) -> DataFrame:

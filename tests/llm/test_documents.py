@@ -99,9 +99,17 @@ def test_repeated_and_similar_lines_stay_once(spark):
         (1, f"{line}\nfirst", 0), (2, "\nsecond", 2), (3, far, 0), (4, "", 1), (5, None, 0), (6, "", 0), (6, "", 0), (7, "tail", 1)], key=str)
 
 
+def test_a_line_of_100_characters_with_one_changed_word_goes(spark):
+    line = "the ferry leaves the small harbour at seven and comes back with fresh bread for the whole old island"
+    rows = [(1, line), (2, line.replace("fresh", "white")), (3, line[:50] + " does not sail when storms are near its way home.")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(line) == 100
+    assert {r["doc_id"]: r["removed_lines"] for r in found.collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_line_links_equal_all_pairs(spark):
     lines = sorted({t for t in made_up_texts(9) if t and "\n" not in t and t.strip()})
-    sets = [{x[i:i + 8] for i in range(max(1, len(x) - 7))} for x in lines]
+    sets = [{x[i:i + 4] for i in range(max(1, len(x) - 3))} for x in lines]
     near = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
     roots = components(list(range(len(lines))), near)
     found = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
