@@ -18,9 +18,9 @@ from snaptrend.operators.joins import broadcast_if_small
 BUCKETS = 65_536
 # Weight of the whole corpus's shares in the trusted ones, in n-grams per bucket: with few trusted
 # documents, ratios stay near zero instead of following chance.
-SMOOTHING = 20
+SMOOTHING = 5
 # Least mean log-likelihood ratio per n-gram, in nats, of a document that is kept.
-LEAST_RATIO = -0.06
+LEAST_RATIO = -0.1
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"

@@ -149,6 +149,17 @@ def test_documents_unlike_the_trusted_ones_are_dropped(spark):
     assert quality_rules.log_ratios(texts, texts.where("false")) == [0.0] * quality_rules.BUCKETS
 
 
+def test_few_trusted_documents_tell_good_from_poor(spark, sf001):
+    texts = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
+    held = {i for i in labels if zlib.crc32(str(i).encode()) % 5 == 0}
+    trusted = spark.createDataFrame([(i,) for i, quality in labels.items() if quality == 1 and i not in held], "doc_id long")
+    found = quality_rules.judge(texts, quality_rules.log_ratios(texts, trusted)).collect()
+    poor = [r["kept"] for r in found if not r["base_failed"] and labels.get(r["doc_id"]) == 0]
+    good = [r["kept"] for r in found if not r["base_failed"] and labels.get(r["doc_id"]) == 1 and r["doc_id"] in held]
+    assert sum(poor) <= 0.1 * len(poor) and sum(good) >= 0.9 * len(good)
+
+
 def test_classifier_on_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     measured = quality_classifier.document_statistics(spark.read.parquet(f"{sf001}/documents.parquet")).join(labels, "doc_id").collect()
