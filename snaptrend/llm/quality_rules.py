@@ -25,8 +25,6 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = r"[\x20\x09-\x0D]+"
-# Bits of a packed window that hold its position.
-POSITION_BITS = 24
 
 
 def text_words(text: Column) -> Column:
@@ -77,11 +75,10 @@ def _removed(text: str, characters: str) -> Column:
 def repeated_words(windows: str) -> Column:
     """Words covered by three-word windows that occur more than once, from the windows' hashes in order.
 
-    Hashes are packed with their positions and sorted, which brings equal windows together.
+    Hashes are sorted with their positions, which brings equal windows together.
     """
-    low = (1 << POSITION_BITS) - 1
-    packed = F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))
-    places = F.transform(F.sort_array(packed), lambda x: x.bitwiseAND(F.lit(low)).cast("int"))
+    placed = F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
+    places = F.transform(F.sort_array(placed), lambda x: x["place"])
     # transforming an array of one array binds it to a name, so that it is made once
 
     def again(at):

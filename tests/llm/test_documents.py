@@ -149,6 +149,11 @@ def test_documents_unlike_the_trusted_ones_are_dropped(spark):
     assert quality_rules.log_ratios(texts, texts.where("false")) == [0.0] * quality_rules.BUCKETS
 
 
+def test_windows_with_close_hashes_hide_no_repeat(spark):
+    windows = spark.createDataFrame([([5 << 24, (5 << 24) + 1, 5 << 24, 9 << 30],)], "windows array<long>")
+    assert windows.select(quality_rules.repeated_words("windows")).first()[0] == 5
+
+
 def test_few_trusted_documents_tell_good_from_poor(spark, sf001):
     texts = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
