@@ -112,7 +112,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def keep_one_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """``docs`` without those whose near-duplicate group has a smaller id; rows without an id stay."""
-    found = near_duplicates(docs, id_column, text_column, **options)
-    copies = stored(found.where(F.col(id_column) > F.col("component_id")).select(id_column), "copies")
-    return docs.join(broadcast_if_small(copies), id_column, "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group of ``docs``: that of the smallest id, null ids last.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole), "numbered-documents")
+    rows = numbered.select("row", F.col("whole")[id_column].alias("id"))
+    found = near_duplicates(numbered.select("row", F.col("whole")[text_column].alias("text")), "row", "text", **options)
+    place = F.struct(F.col("id").isNull().alias("missing"), "id", "row")
+    firsts = found.join(rows, "row").groupBy("component_id").agg(F.min(place).alias("first")).select("first.row")
+    copies = stored(rows.select("row").join(firsts, "row", "left_anti"), "copies")
+    return numbered.join(broadcast_if_small(copies), "row", "left_anti").select("whole.*")

@@ -61,7 +61,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert all(r["fingerprint"] % 2**64 == marks[r["doc_id"]] and r["component_id"] == roots[r["doc_id"]] for r in found)
     kept = simhash.keep_one_each(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == set(roots.values())
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(roots.values()))
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{word}{i}" for word in WORDS) for i in range(3))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c)]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c)], key=str)
 
 
 def test_masks_cover_every_pair_within_the_radius():
