@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrend.llm import (
+    collocations,
+    license_scan,
     line_dedup,
     packing,
     quality_classifier,
@@ -107,3 +109,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = corpus(spark, tables_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document: places of the known phrases, and the labels of all that is found."""
+    found = license_scan.find_licenses(corpus(spark, tables_dir, "documents"))
+    phrases = F.filter("spans", lambda s: s["phrase"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform(phrases, lambda s: s["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"), "score")
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most beyond chance."""
+    return collocations.collocations(corpus(spark, tables_dir, "documents"))
