@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts that are split together; a longer text is still split whole.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 
 def byte_table(separators: bytes, gap: bytes = b" ") -> bytes:
