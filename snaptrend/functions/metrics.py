@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 def rounded_percent(numer: Column, denom: Column) -> Column:
     """``round(numer * 100 / denom, 2)`` rounded half away from zero on the exact quotient, as a double.
 
-    Integer arithmetic keeps the quotient exact: twice the scaled numerator plus the divisor,
-    floor-divided by twice the divisor, is the half-away rounding of the absolute value.
+    Integer division of decimals keeps the quotient exact for counts of any size: twice the scaled numerator plus
+    the divisor, divided by twice the divisor, is the half-away rounding of the absolute value.
     NULL when ``denom`` is 0 or either side is NULL.
     """
-    n, d = numer.cast("long"), denom.cast("long")
-    magnitude = F.abs(n) * 20000 + F.abs(d)
-    step = F.abs(d) * 2
-    # an exact multiple of ``step`` divided by ``step`` is an exact integer quotient
-    q = ((magnitude - F.pmod(magnitude, step)) / step).cast("long")
-    return F.when(d != 0, F.signum(n) * F.signum(d) * q / F.lit(100.0))
+    n, d = (F.abs(side.cast("decimal(20,0)")) for side in (numer, denom))
+    whole = F.call_function("div", n * 20000 + d, F.nullif(d * 2, F.lit(0)))
+    return F.signum(numer) * F.signum(denom) * whole / F.lit(100.0)
 
 
 def growth_rate(increase: Column, current: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from snaptrend.functions.timefns import ntz
 from snaptrend.plans import (
-    audit, boards, comparisons, cross_platform, ingest as ingest_plans, loads, marts, refresh, reports, silver, specs, trends,
+    audit, boards, comparisons, cross_platform, ingest as ingest_plans, loads, marts, prices, quarantine, refresh, reports, silver,
+    specs, trends,
 )
 from snaptrend.schemas import with_ingested
 from snaptrend.session import run_folder
@@ -164,6 +165,14 @@ def stream_game_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 def natural_name_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boards.natural_name_board(popular_games(spark, tables_dir))
 
+def sorted_board(spark: SparkSession, tables_dir: str, board: str = "most_viewed_board", sort_by: str = "channel_title",
+                 descending: bool = False) -> DataFrame:
+    """A leaderboard sorted by any of its columns, as a click on the column's header does."""
+    made = {"most_played_board": most_played_board, "top_rated_board": top_rated_board, "most_viewed_board": most_viewed_board,
+            "most_liked_board": most_liked_board, "stream_game_board": stream_game_board}
+    if board not in made:
+        raise ValueError(f"no board is named {board!r}; there are {', '.join(made)}")
+    return boards.sorted_board(made[board](spark, tables_dir), sort_by, descending)
 
 
 # ---- raw files: silver transforms -------------------------------------------------------------
@@ -243,6 +252,13 @@ def ingest_game_catalog_arrays(spark: SparkSession, tables_dir: str) -> DataFram
     return _catalog(spark, tables_dir, True, "game_catalog_lists")
 
 
+def raw_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults of all raw snapshot files; the stored quarantine table also holds each faulty record's text."""
+    path = f"{run_folder(spark, 'quarantine')}/records"
+    replace_table(quarantine.faulty_records(_raw(spark, tables_dir), specs.SPECS.values()), path)
+    return spark.read.parquet(path).drop("record")
+
+
 def slot_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.slot_manifest(_raw(spark, tables_dir))
 
@@ -421,6 +437,19 @@ def refresh_marts(spark: SparkSession, tables_dir: str, marts_dir: str | None =
     return _refresh(_t(spark, tables_dir), marts_dir or run_folder(spark, "marts"))[0]
 
 
+def serve_stored_mart(spark: SparkSession, tables_dir: str, mart: str = "popular_games", marts_dir: str | None = None) -> DataFrame:
+    """All stored rows of a mart in ``marts_dir``, without computing it again.
+
+    Only when nothing is stored there yet are the marts refreshed first. By default the store is a new one.
+    """
+    marts_dir = marts_dir or run_folder(spark, "marts")
+    stored = refresh.stored_mart(spark, marts_dir, mart)
+    if stored is None:
+        refresh_marts(spark, tables_dir, marts_dir)
+        stored = refresh.stored_mart(spark, marts_dir, mart)
+    return stored
+
+
 def popular_games_rerun_safe(spark: SparkSession, tables_dir: str, marts_dir: str | None = None) -> DataFrame:
     path = f"{marts_dir or run_folder(spark, 'marts')}/popular_games"
     return refresh.write_mart_rerun_safe(popular_games(spark, tables_dir), path)
@@ -452,6 +481,8 @@ def raw_to_platform_board(spark: SparkSession, tables_dir: str, loaded_dir: str
     """
     folder = run_folder(spark, "scheduled-run")
     merged = {s.name: _load(spark, tables_dir, s, folder, loaded_dir=loaded_dir).table for s in specs.LOADED_SPECS}
+    if loaded_dir is not None:
+        merged = {s.name: loads.newest_days(spark, s, f"{loaded_dir}/{s.name}") for s in specs.LOADED_SPECS}
     _, made = _refresh(Tables(spark, tables_dir, merged), marts_dir or f"{folder}/marts")
     return boards.platform_board(made["player_overview"], made["video_overview"], made["stream_overview"])
 
@@ -526,6 +557,16 @@ def channel_view_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.channel_view_growth(_t(spark, tables_dir).video_stats)
 
 
+def player_counts_with_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return prices.player_counts_with_price(t.player_counts, t.discounts)
+
+
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return prices.price_history(t.discounts, t.player_counts)
+
+
 def discount_player_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return comparisons.discount_player_lift(t.discounts, t.player_counts)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from snaptrend.functions import metrics
 from snaptrend.functions.text import natural_key
@@ -113,8 +114,15 @@ def natural_name_board(popular: DataFrame) -> DataFrame:
     return with_position(rows, order).select("position", *cols)
 
 
-def sorted_board(board: DataFrame, column: str, descending: bool = True) -> DataFrame:
-    """A leaderboard ordered by any of its columns, NULLs last, with positions counted anew."""
+def sorted_board(board: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """A leaderboard ordered by any of its columns, with positions counted anew.
+
+    Text sorts naturally (digit runs as numbers), NULLs come last both ways, and equal values keep the board's order.
+    """
+    if column not in board.columns:
+        raise ValueError(f"the board has no column {column!r}, only {', '.join(board.columns)}")
     shown = [c for c in board.columns if c != "position"]
-    first = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_last()
-    return with_position(board.select(*shown), total_order(shown, [column], [first])).select("position", *shown)
+    value = F.col("_before" if column == "position" else column)
+    keys = [natural_key(value), value] if board.schema[column].dataType == StringType() else [value]
+    order = [key.desc_nulls_last() if descending else key.asc_nulls_last() for key in keys]
+    return with_position(board.withColumnRenamed("position", "_before"), [*order, F.col("_before")]).select("position", *shown)

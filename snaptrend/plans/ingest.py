@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrend.functions.timefns import date_lit, hour_start, hours, ntz
-from snaptrend.operators.parse import is_json_array_document, is_json_object_document
+from snaptrend.operators.parse import BAD_FILE, NOT_AN_OBJECT, is_json_array_document, is_json_object_document
 from snaptrend.plans.silver import prepare
 from snaptrend.plans.specs import TableSpec
 from snaptrend.sinks.writers import read_slots, write_slots, written_slots
@@ -107,23 +107,31 @@ def ingest(raw: DataFrame, spec: TableSpec, out_root: str, slots: DataFrame | No
         files = files.where(slot_filter)
     if slots is not None:
         files = files.join(F.broadcast(slots), spec.slot_columns, "left_semi")
-    rows = spec.transform(prepare(files.drop("source", "kind", "slot_folder", "file_name", "slot_start"),
-                                  spec.source, spec.kind))
-    write_slots(rows.select(*spec.columns, *spec.slot_columns), out_root, spec.slot_columns)
-
+    prepared = prepare(files.drop("source", "kind", "slot_folder", "file_name", "slot_start"), spec.source, spec.kind, json_only=False)
+    unreadable, named = F.col("fault").eqNullSafe(BAD_FILE), F.col("file_path").endswith(".json")
+    parsed = (
+        spec.transform(prepared, faults=True).where(unreadable | (named & ~F.col("fault").eqNullSafe(NOT_AN_OBJECT)))
+        .select(*spec.columns, *spec.slot_columns, unreadable.alias("unreadable")).persist()
+    )  # kept, so that one parse gives the rows and what became of each file
+    try:
+        write_slots(parsed.where(~F.col("unreadable")).drop("unreadable"), out_root, spec.slot_columns)
+        outcomes = parsed.groupBy(*spec.slot_columns).agg(
+            F.count_if("unreadable").alias("bad_file_count"), F.count_if(~F.col("unreadable")).alias("row_count"))
+        report = (
+            files.groupBy(*spec.slot_columns).agg(F.count("*").alias("file_count"))
+            .join(outcomes, spec.slot_columns, "left").na.fill(0, ["bad_file_count", "row_count"])
+            .withColumn("status", F.when(F.col("bad_file_count") > 0, "failed").otherwise("saved"))
+            .select(*spec.slot_columns, "file_count", "bad_file_count", "row_count", "status")
+        )
+        report = _kept(report, f"{out_root}-runs/{uuid.uuid4().hex[:12]}/report")
+    finally:
+        parsed.unpersist()
     written = read_slots(spark, out_root, spec.schema, spec.slot_columns)
     if slots is not None:
         written = written.join(F.broadcast(slots), spec.slot_columns, "left_semi")
     if slot_filter is not None:
         written = written.where(slot_filter)
-    counts = written.groupBy(*spec.slot_columns).agg(F.count(F.lit(1)).alias("row_count"))
-    report = (
-        slot_file_outcomes(files, spec)
-        .join(counts, spec.slot_columns, "left")
-        .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("long"))
-        .withColumn("status", F.when(F.col("bad_file_count") > 0, "failed").otherwise("saved"))
-    )
-    return IngestResult(written, _kept(report, f"{out_root}-runs/{uuid.uuid4().hex[:12]}/report"))
+    return IngestResult(written, report)
 
 
 def _kept(df: DataFrame, path: str) -> DataFrame:
@@ -162,7 +170,9 @@ def ingest_status_report(raw: DataFrame, spec: TableSpec, out_root: str, now: da
     candidates = lookback_slots(spark, now, spec.hourly, lookback_hours)
     slot_cols = spec.slot_columns
     files = with_slot(raw).where((F.col("source") == spec.source) & (F.col("kind") == spec.kind))
-    outcomes = slot_file_outcomes(files.join(F.broadcast(candidates), slot_cols, "left_semi"), spec)
+    # the run has told of the files that it read; only those of skipped slots are still to be looked at
+    skipped = files.join(F.broadcast(candidates), slot_cols, "left_semi").join(F.broadcast(result.report), slot_cols, "left_anti")
+    outcomes = slot_file_outcomes(skipped, spec).unionByName(result.report.select(*slot_cols, "file_count", "bad_file_count"))
     done_flag = (done.select(*slot_cols).withColumn("_done", F.lit(True)) if done is not None and not force
                  else candidates.limit(0).withColumn("_done", F.lit(True)))
     processed = result.report.select(*slot_cols, F.col("row_count").alias("_rows"))

@@ -106,6 +106,16 @@ def loaded_partitions(spark: SparkSession, spec: TableSpec, table_path: str) ->
         return None
 
 
+def newest_days(spark: SparkSession, spec: TableSpec, table_path: str, days: int = 2) -> DataFrame:
+    """The newest ``days`` partitions with rows of a lasting table: all that a comparison of its two newest snapshots reads.
+
+    Partitions are told from their folders, so older days aren't scanned for the newest collection time.
+    """
+    table = loaded_partitions(spark, spec, table_path)
+    newest = [r[0] for r in table.where(F.col(PARTITION).isNotNull()).select(PARTITION).distinct().orderBy(F.desc(PARTITION)).limit(days).collect()]
+    return table.where(F.col(PARTITION).isin(newest)).select(*[f.name for f in with_ingested(spec.schema).fields])
+
+
 def load_in_place(batch: DataFrame, spec: TableSpec, table_path: str, run_at: datetime, staging_path: str,
                   null_safe: bool = False, dedupe: bool = False) -> LoadResult:
     """Insert-only load into a ``slot_date``-partitioned loaded table, rewriting only touched partitions.

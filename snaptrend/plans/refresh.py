@@ -4,12 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrend.sinks.writers import append_table, replace_snapshots
 
 
+# The marts that a refresh stores.
+STORED = ("player_overview", "popular_games", "top_rated_games", "stream_game_summary", "stream_overview", "video_view_trend",
+          "video_like_trend", "video_overview")
+
+
+def stored_mart(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All rows that refreshes have appended to a mart under ``root``; None when nothing is stored there yet."""
+    if name not in STORED:
+        raise ValueError(f"no stored mart is named {name!r}; there are {', '.join(STORED)}")
+    try:
+        return spark.read.parquet(f"{root}/{name}")
+    except AnalysisException:
+        return None
+
+
 def append_marts(spark: SparkSession, marts: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Appends each mart to ``<root>/<name>`` (created when absent; a rerun appends again) and
     returns ``mart, row_count``. Rows are counted with ``observe`` while they are written."""
