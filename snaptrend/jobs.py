@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from snaptrend.functions.timefns import ntz
 from snaptrend.plans import (
-    audit, boards, comparisons, cross_platform, ingest as ingest_plans, loads, marts, prices, quarantine, refresh, reports, silver,
-    specs, trends,
+    audience, audit, boards, comparisons, cross_platform, ingest as ingest_plans, listings, loads, marts, prices, quarantine,
+    refresh, reports, silver, specs, trends,
 )
-from snaptrend.schemas import with_ingested
+from snaptrend.schemas import LOADED, with_ingested
 from snaptrend.session import run_folder
 from snaptrend.sinks.writers import replace_table
 from snaptrend.sources import manifest
 from snaptrend.sources.tables import Tables, read_table, table_path
-from snaptrend.streaming import ingest_stream
+from snaptrend.streaming import ingest_stream, sessions
 
 # Defaults of the scheduled runs: the clock of the incremental runs (Seoul wall time), the backfill
 # day, the daily load window and load time, and the fixed full-load range.
@@ -259,6 +259,20 @@ def raw_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("record")
 
 
+def store_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw daily store-detail files to a stored history of every app's name and images."""
+    path = f"{run_folder(spark, 'store-listings')}/history"
+    replace_table(listings.store_listing_history(read_table(spark, tables_dir, "listing_landings")), path)
+    return spark.read.parquet(path)
+
+
+def sync_game_catalog(spark: SparkSession, tables_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """The game catalogue brought up to date from a new crawl, stored anew."""
+    t, path = _t(spark, tables_dir), f"{run_folder(spark, 'catalog-sync')}/catalog"
+    replace_table(listings.synced_catalog(t.listing_landings, t.game_catalog, run_at), path)
+    return spark.read.parquet(path)
+
+
 def slot_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.slot_manifest(_raw(spark, tables_dir))
 
@@ -507,7 +521,7 @@ def _stream(spark: SparkSession, tables_dir: str, spec: specs.TableSpec) -> Data
     folder = run_folder(spark, "stream-" + spec.name)
     target_path = f"{folder}/loaded/{spec.name}"
     replace_table(read_table(spark, tables_dir, spec.name), target_path)
-    landing = ingest_stream.read_landing_table_stream(spark, table_path(tables_dir, "raw_landings"))
+    landing = ingest_stream.read_table_stream(spark, table_path(tables_dir, "raw_landings"))
     query = ingest_stream.start_ingest_stream(
         landing, spec, target_path, f"{folder}/checkpoint",
         slot_metadata=lambda: _raw(spark, tables_dir).select("file_path", "modified_at"),
@@ -528,6 +542,14 @@ def stream_ingest_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream(spark, tables_dir, specs.VIDEO_STATS)
 
 
+def stream_broadcast_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of all broadcasts, made while the table's rows stream in."""
+    folder = run_folder(spark, "broadcast-sessions")
+    arriving = ingest_stream.read_table_stream(spark, table_path(tables_dir, "live_streams"), LOADED["live_streams"])
+    sessions.start_session_stream(arriving, f"{folder}/sessions", f"{folder}/checkpoint").awaitTermination()
+    return sessions.session_report(sessions.stored_sessions(spark, f"{folder}/sessions"))
+
+
 # ---- trends over the loaded history ---------------------------------------------------------------
 
 def discount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -567,6 +589,21 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.price_history(t.discounts, t.player_counts)
 
 
+def player_shift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.player_shift_alerts(_t(spark, tables_dir).player_counts)
+
+
+def category_week_audience(spark: SparkSession, tables_dir: str, summaries_dir: str | None = None) -> DataFrame:
+    """Weekly reach of every stream category, from summaries per category and day that last in ``summaries_dir``.
+
+    The table's days replace those in the folder; other days there stay and count too.
+    """
+    path = summaries_dir or f"{run_folder(spark, 'category-days')}/summaries"
+    summaries = audience.category_day_summaries(_t(spark, tables_dir).live_streams)
+    summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    return audience.category_audience(spark.read.schema(summaries.schema).parquet(path))
+
+
 def discount_player_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return comparisons.discount_player_lift(t.discounts, t.player_counts)

@@ -90,6 +90,13 @@ def game_images(files: DataFrame) -> DataFrame:
     )
 
 
+def store_listings(files: DataFrame) -> DataFrame:
+    """Per app and file: name and store images. Failed look-ups and entries without data give no row."""
+    e = keyed_entries(_files(files), schemas.LISTING_ENTRY, key="app_id")
+    good = e.where(F.coalesce("entry.success", F.lit(True)) & F.col("entry.data").isNotNull())
+    return good.select("app_id", "entry.data.*", "collected_at", *LINEAGE)
+
+
 STREAM_FIELDS = ("id", "user_name", "game_id", "game_name", "type", "title", "viewer_count", "language", "is_mature")
 
 
@@ -159,14 +166,14 @@ def catalog_files(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("file_path").startswith("rawg/") & F.col("file_path").endswith(".json"))
 
 
-def game_catalog(files: DataFrame, lists: bool = False) -> DataFrame:
+def game_catalog(files: DataFrame, lists: bool = False, lineage: bool = False) -> DataFrame:
     """Catalogue records: six scalars plus platform, genre and tag names.
 
     Default: names joined with ``, `` (NULL names skipped, ``""`` for a missing list); records need
     both id and name. ``lists=True``: names kept as arrays (NULL names and NULL lists kept); only the
-    id is required.
+    id is required. ``lineage`` adds the file, its modification time and the record's position in it.
     """
-    e = record_elements(files.select("file_path", "content"), schemas.CATALOG_ELEMENT)
+    e = record_elements(files.select("file_path", "modified_at", "content"), schemas.CATALOG_ELEMENT)
     r = F.col("element")
     names = {
         "platforms": F.transform(r["platforms"], lambda x: x["platform"]["name"]),
@@ -174,8 +181,9 @@ def game_catalog(files: DataFrame, lists: bool = False) -> DataFrame:
         "tags": F.transform(r["tags"], lambda x: x["name"]),
     }
     scalars = [r[c].alias(c) for c in ("id", "name", "released", "rating", "ratings_count", "reviews_count")]
+    source = ["file_path", "modified_at", "position"] if lineage else []
     if lists:
-        out = e.select(*scalars, *[v.alias(k) for k, v in names.items()])
+        out = e.select(*scalars, *[v.alias(k) for k, v in names.items()], *source)
         return out.where(F.col("id").isNotNull())
-    out = e.select(*scalars, *[F.concat_ws(", ", v).alias(k) for k, v in names.items()])
+    out = e.select(*scalars, *[F.concat_ws(", ", v).alias(k) for k, v in names.items()], *source)
     return out.where(F.col("id").isNotNull() & F.col("name").isNotNull())

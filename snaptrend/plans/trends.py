@@ -58,6 +58,12 @@ def category_rank_trend(categories: DataFrame) -> DataFrame:
         (F.col("previous_rank") - F.col("current_rank")).alias("rank_change"), "collected_at")
 
 
+def average_players(players: DataFrame) -> DataFrame:
+    """Average players of every app and day; repeated whole rows count once."""
+    counts = players.where("player_count is not null").distinct()
+    return counts.groupBy("app_id", F.col("collected_at").cast("date").alias("day")).agg(F.avg("player_count").alias("average_players"))
+
+
 def player_daily_trend(players: DataFrame, names: DataFrame) -> DataFrame:
     """Average and peak players of every app and day, the change from the day before and the seven-day average."""
     counts = players.where("player_count is not null").distinct()

@@ -38,6 +38,11 @@ DETAIL_ENTRY = struct(
     ("data", struct(("header_image", S), ("capsule_image", S), ("capsule_imagev5", S))),
 )
 
+LISTING_ENTRY = struct(
+    ("success", B),
+    ("data", struct(("name", S), *[(f.name, f.dataType) for f in DETAIL_ENTRY["data"].dataType])),
+)
+
 STREAM_ELEMENT = struct(
     ("id", S), ("user_id", S), ("user_login", S), ("user_name", S), ("game_id", S), ("game_name", S),
     ("type", S), ("title", S), ("tags", T.ArrayType(S)), ("viewer_count", L), ("started_at", S),
@@ -126,4 +131,6 @@ LOADED = {
     "app_names": APP_NAMES,
     "app_images": APP_IMAGES,
     "raw_landings": RAW_FILES,
+    "listing_landings": RAW_FILES,
+    "game_links": struct(("link_id", L), ("app_id", S), ("game_id", S)),
 }

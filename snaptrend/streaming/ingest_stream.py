@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from snaptrend.functions.timefns import instant_to_utc, utc_to_seoul
 from snaptrend.operators.merge import new_rows
@@ -36,12 +37,15 @@ def read_raw_stream(spark: SparkSession, root: str, glob: str, max_files_per_tri
     )
 
 
-def read_landing_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over a Parquet table of landed files (``file_path, modified_at, content``), one row per
-    raw file. ``path`` is the table's folder, its single file, or a pattern for either."""
+def read_table_stream(spark: SparkSession, path: str, schema: StructType = RAW_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over a Parquet table, by default one of landed files (``file_path, modified_at, content``).
+
+    ``path`` is the table's folder, its single file, or a pattern for either. Each file of the table is read once;
+    one that is written anew is read again, which changes nothing where rows are merged.
+    """
     if not set(path) & set("*?[{"):
         path = f"{path[:-1]}[{path[-1]}]"  # the source takes a single file only where a pattern names it
-    reader = spark.readStream.schema(RAW_FILES)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -4,7 +4,7 @@ from snaptrend import schemas
 from snaptrend.plans import specs
 from snaptrend.sinks.writers import replace_table
 from snaptrend.sources.tables import read_table
-from snaptrend.streaming.ingest_stream import read_landing_table_stream, start_ingest_stream
+from snaptrend.streaming.ingest_stream import read_table_stream, start_ingest_stream
 
 
 def test_stream_in_chunks_with_restart_equals_one_pass(spark, sf0001, scratch):
@@ -21,14 +21,14 @@ def test_stream_in_chunks_with_restart_equals_one_pass(spark, sf0001, scratch):
         return landings.select("file_path", "modified_at")
 
     src = f"{chunks}/*"
-    q = start_ingest_stream(read_landing_table_stream(spark, src), specs.PLAYER_COUNTS, out, f"{scratch}/cp", meta)
+    q = start_ingest_stream(read_table_stream(spark, src), specs.PLAYER_COUNTS, out, f"{scratch}/cp", meta)
     q.awaitTermination()
     spark.createDataFrame(rows[half:], schemas.RAW_FILES).coalesce(1).write.parquet(f"{chunks}/part=2")
-    q = start_ingest_stream(read_landing_table_stream(spark, src), specs.PLAYER_COUNTS, out, f"{scratch}/cp", meta)
+    q = start_ingest_stream(read_table_stream(spark, src), specs.PLAYER_COUNTS, out, f"{scratch}/cp", meta)
     q.awaitTermination()
     streamed = spark.read.parquet(out)
     # replay from a fresh checkpoint: every key is already present, nothing is added
-    q = start_ingest_stream(read_landing_table_stream(spark, src), specs.PLAYER_COUNTS, out, f"{scratch}/cp2", meta)
+    q = start_ingest_stream(read_table_stream(spark, src), specs.PLAYER_COUNTS, out, f"{scratch}/cp2", meta)
     q.awaitTermination()
     assert spark.read.parquet(out).count() == streamed.count()
 
