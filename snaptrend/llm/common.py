@@ -27,13 +27,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS, with_low: bool = False) -> DataFrame:
     """Nodes that share a bucket of ``entries`` (bucket, node), in groups of bounded size to be compared.
 
     Hash tables often put the same nodes together many times: a set's size, ends and combined hash identify
     it, and one of its buckets stays. A set of up to ``block_rows`` nodes is one group. A larger one is split
     into blocks and every two blocks form a group, so that each pair of its nodes still meets in some group.
-    Columns: bucket, block, other (which name the group), node.
+    Columns: bucket, block, other (which name the group), node; ``with_low`` adds the bucket's smallest node.
     """
     own = Window.partitionBy("bucket")
     shared = stored(
@@ -45,21 +45,22 @@ def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
         .agg(F.min("bucket").alias("bucket"))
     )
     return (
-        shared.join(sets.select("bucket"), "bucket")
+        shared.join(sets.select("bucket", "low"), "bucket")
         .withColumn("blocks", F.ceil(F.col("n") / block_rows).cast("int"))
         .withColumn("own", F.pmod(F.xxhash64("node", F.lit("block")), "blocks").cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("bucket", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"), "node")
+        .select("bucket", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"), "node",
+                *(["low"] if with_low else []))
     )
 
 
-def link_groups(groups: DataFrame, link: Callable[..., tuple[Sequence, Sequence]]) -> DataFrame:
-    """Links (a, b) that ``link`` finds within each group (bucket, block, other) of ``groups``.
+def link_groups(groups: DataFrame, link: Callable[..., tuple[Sequence, Sequence]], keys: Sequence[str] = ("bucket", "block", "other")) -> DataFrame:
+    """Links (a, b) that ``link`` finds within each group of ``groups``, which ``keys`` name.
 
     ``link`` gets an array per other column. Groups are sorted runs of a partition, so that many small ones cost
     no call of their own to Spark.
     """
-    keys = ["bucket", "block", "other"]
+    keys = list(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None

@@ -91,32 +91,28 @@ def shingles(line: str) -> np.ndarray:
     return np.unique(_rolling(line.ljust(SHINGLE_CHARS, "\0")))
 
 
-def alike(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two lines' shingles have the least Jaccard similarity."""
-    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-        return False
-    every = np.concatenate([a, b])
-    every.sort(kind="stable")
-    both = np.count_nonzero(every[1:] == every[:-1])
-    return both >= SIMILARITY * (len(every) - both)
-
-
 def similar_lines(nodes: np.ndarray, lines: np.ndarray) -> tuple[list[int], list[int]]:
-    """Links at the least similarity that connect whatever is connected among ``lines``."""
-    a, b = [], []
-    rest = [(node, shingles(line)) for node, line in zip(nodes, lines)]
-    while rest:
-        reached = [rest.pop()]
-        while reached and rest:
-            (node, own), far = reached.pop(), []
-            for other in rest:
-                if alike(own, other[1]):
-                    a.append(node)
-                    b.append(other[0])
-                    reached.append(other)
-                else:
-                    far.append(other)
-            rest = far
+    """Links at the least Jaccard similarity that connect whatever is connected among ``lines``.
+
+    A line is compared with all others at once: its shingles are marked, and the marked ones of each line counted.
+    """
+    a, b, parts = [], [], [shingles(line) for line in lines]
+    every, shingle = np.unique(np.concatenate(parts), return_inverse=True)
+    sizes = np.array([len(part) for part in parts])
+    starts, marked, rest = np.cumsum(sizes) - sizes, np.zeros(len(every), dtype=bool), np.arange(len(parts))
+    while rest.size:
+        reached, rest = [rest[-1]], rest[:-1]
+        while reached and rest.size:
+            i = reached.pop()
+            own = shingle[starts[i]:starts[i] + sizes[i]]
+            marked[own] = True
+            both = np.add.reduceat(marked[shingle], starts, dtype=np.int64)[rest]
+            marked[own] = False
+            near = both >= SIMILARITY * (sizes[i] + sizes[rest] - both)
+            a += [nodes[i]] * int(near.sum())
+            b += nodes[rest[near]].tolist()
+            reached += rest[near].tolist()
+            rest = rest[~near]
     return a, b
 
 
@@ -164,14 +160,16 @@ def line_components(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``lines`` says where each line occurs first: node, first (with doc and line_no).
     """
-    groups = stored(colliding_groups(_entries(texts.select("text"))), "line-groups")
+    # buckets with the same smallest line mostly hold the same lines: these are sent and cut once for all of them
+    together = ["low", "block", "other"]
+    groups = stored(colliding_groups(_entries(texts.select("text")), with_low=True).select(*together, "node").distinct(), "line-groups")
     wanted = groups.select("node").distinct().join(lines, "node").select("node", "first.doc", "first.line_no")
     by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
     split = texts.join(by_doc, "doc").select("wanted", F.split("text", "\n").alias("split"))
     found = split.select(F.explode(F.transform("wanted", lambda w: F.struct(w["node"], F.get("split", w["line_no"]).alias("line")))).alias("found"))
     known = found.select("found.node", "found.line").dropDuplicates(["node"])
-    lined = groups.join(known, "node").select("bucket", "block", "other", "node", "line")
-    return connected_components(link_groups(lined, similar_lines))
+    lined = groups.join(known, "node").select(*together, "node", "line")
+    return connected_components(link_groups(lined, similar_lines, together))
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
