@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from snaptrend.functions.timefns import ntz
 from snaptrend.plans import (
-    audience, audit, boards, comparisons, cross_platform, ingest as ingest_plans, listings, loads, marts, prices, quarantine,
-    refresh, reports, silver, specs, trends,
+    audience, audit, boards, comparisons, cross_platform, games, ingest as ingest_plans, listings, loads, marts, prices, quarantine,
+    refresh, reports, silver, specs, tags, trends,
 )
 from snaptrend.schemas import LOADED, with_ingested
 from snaptrend.session import run_folder
@@ -604,6 +604,19 @@ def category_week_audience(spark: SparkSession, tables_dir: str, summaries_dir:
     return audience.category_audience(spark.read.schema(summaries.schema).parquet(path))
 
 
+def unified_game_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return games.unified_game_audience(t.game_links, t.player_counts, t.live_streams)
+
+
+def game_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return games.game_network_rank(_t(spark, tables_dir).live_streams)
+
+
+def video_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.video_tag_sets(_t(spark, tables_dir).video_stats)
+
+
 def discount_player_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return comparisons.discount_player_lift(t.discounts, t.player_counts)

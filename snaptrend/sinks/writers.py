@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snaptrend.session import run_folder
+
 
 def write_slots(df: DataFrame, root: str, slot_columns: Sequence[str]) -> None:
     (
@@ -58,6 +60,13 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of this run and read back: computed once, and safe from lost executors."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Appends to a table, creating it when absent. Reruns append again (no guard)."""
     df.write.mode("append").parquet(path)
