@@ -42,7 +42,7 @@ def test_periods_join_equal_states_only_while_they_last(spark):
 def test_text_sorts_naturally_and_ties_keep_the_boards_order(spark):
     names = ["Part 10", "part 2", None, "Part 2", "part 2", "Apart"]
     board = spark.createDataFrame([(i, name, i % 2) for i, name in enumerate(names, 1)], "position int, name string, odd int")
-    order = lambda *by: [r["name"] for r in boards.sorted_board(board, *by).orderBy("position").collect()]
+    order = lambda column, descending=False: [r["name"] for r in boards.sorted_board(board, column, descending).orderBy("position").collect()]
     assert order("name") == ["Apart", "Part 2", "part 2", "part 2", "Part 10", None]
     assert order("name", True) == ["Part 10", "part 2", "part 2", "Part 2", "Apart", None]
     assert order("odd") == ["part 2", "Part 2", "Apart", "Part 10", None, "part 2"]
