@@ -54,14 +54,20 @@ def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS, with_low:
     )
 
 
-def link_groups(groups: DataFrame, link: Callable[..., tuple[Sequence, Sequence]], keys: Sequence[str] = ("bucket", "block", "other")) -> DataFrame:
+def link_groups(groups: DataFrame, link: Callable[..., tuple[Sequence, Sequence]], keys: Sequence[str] = ("bucket", "block", "other"),
+                at_once: bool = False) -> DataFrame:
     """Links (a, b) that ``link`` finds within each group of ``groups``, which ``keys`` name.
 
     ``link`` gets an array per other column. Groups are sorted runs of a partition, so that many small ones cost
-    no call of their own to Spark.
+    no call of their own to Spark. With ``at_once`` it gets many groups in one call, after an array of their ends.
     """
     keys = list(keys)
 
+    def linked(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+        columns = [c.to_numpy() for c in table.slice(0, ends[-1] if len(ends) else 0).columns]
+        a, b = link(ends, *columns) if at_once else _links(link, columns, ends)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
         for batch in batches:
@@ -69,9 +75,9 @@ def link_groups(groups: DataFrame, link: Callable[..., tuple[Sequence, Sequence]
             table = pa.concat_tables([waiting, table]) if waiting is not None else table
             ends = _run_ends(table, keys)
             waiting = table.slice(ends[-1]) if len(ends) else table  # the last run may go on
-            yield _links(link, table.drop_columns(keys), ends)
+            yield linked(table.drop_columns(keys), ends)
         if waiting is not None and waiting.num_rows:
-            yield _links(link, waiting.drop_columns(keys), np.array([waiting.num_rows]))
+            yield linked(waiting.drop_columns(keys), np.array([waiting.num_rows]))
 
     return groups.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
@@ -85,15 +91,14 @@ def _run_ends(table: pa.Table, keys: list[str]) -> np.ndarray:
     return np.flatnonzero(changes) + 1
 
 
-def _links(link: Callable, table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
-    columns = [c.to_numpy() for c in table.slice(0, ends[-1] if len(ends) else 0).columns]
+def _links(link: Callable, columns: list[np.ndarray], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     a, b, start = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     for end in ends:
         left, right = link(*(c[start:end] for c in columns))
         a.append(np.asarray(left, dtype=np.int64))
         b.append(np.asarray(right, dtype=np.int64))
         start = end
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+    return np.concatenate(a), np.concatenate(b)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,12 @@ MARK_RADIUS = 16
 MOST_STEPS = 10_000
 BATCH_TEXTS = 256
 BATCH_LINES = 500
+# Characters of all lines that are compared at once, unless one group has more.
+BATCH_CHARS = 100_000
+# Lines that a task remembers, so that it signs one that stands in very many documents but rarely.
+REMEMBERED_LINES = 200_000
+# Entries of one bucket that a task holds. Of larger buckets, all lines stay candidates.
+HELD_ENTRIES = 2_000_000
 
 _MIX = np.random.default_rng(7).integers(0, 2**32, size=(2, BANDS * BAND_ROWS), dtype=np.uint32)
 
@@ -86,34 +93,92 @@ def with_near_marks(buckets: np.ndarray, marks: np.ndarray) -> np.ndarray:
         step += 1
 
 
-def shingles(line: str) -> np.ndarray:
-    """Distinct shingles of a line, in order, as 64-bit hashes."""
-    return np.unique(_rolling(line.ljust(SHINGLE_CHARS, "\0")))
+def candidates(rows: list[np.ndarray], whole: int | None = None) -> list[np.ndarray]:
+    """Those of ``rows`` (bucket, node, mark), sorted by bucket, that have another node of a near mark in their bucket.
 
+    All rows of the bucket ``whole`` stay.
+    """
+    goes_on = np.append(rows[0][1:] == rows[0][:-1], False)
+    shared = goes_on | np.append(False, goes_on[:-1])[:len(goes_on)] | (rows[0] == whole)
+    rows = [column[shared] for column in rows]
+    order = np.lexsort((rows[1], rows[0]))
+    rows = [column[order] for column in rows]
+    new = np.append(True, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1]))[:len(order)]
+    rows = [column[new] for column in rows]
+    kept = with_near_marks(rows[0], rows[2].view(np.uint64)) | (rows[0] == whole)
+    return [column[kept] for column in rows]
+
+
+def distinct_shingles(lines: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of every line, line after line, and how many each has.
+
+    Shingles are numbered from 0, and equal ones of different groups get different numbers.
+    """
+    gap = SHINGLE_CHARS - 1
+    lengths = np.array([len(line) for line in lines])
+    widths = np.maximum(lengths - gap, 1)
+    hashes = _rolling(("\0" * gap).join([*lines, ""]))[_ranges(np.cumsum(lengths + gap) - lengths - gap, widths)]
+    hashes ^= np.repeat(group.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), widths)
+    numbers, every = pd.factorize(hashes)
+    bits = len(every).bit_length()
+    own = np.sort(np.repeat(np.arange(len(lines)), widths) << bits | numbers)
+    own = own[np.append(True, own[1:] != own[:-1])]
+    return own & (1 << bits) - 1, np.bincount(own >> bits, minlength=len(lines))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places from each start on, for its length."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
-def similar_lines(nodes: np.ndarray, lines: np.ndarray) -> tuple[list[int], list[int]]:
-    """Links at the least Jaccard similarity that connect whatever is connected among ``lines``.
 
-    A line is compared with all others at once: its shingles are marked, and the marked ones of each line counted.
+def similar_lines(ends: np.ndarray, nodes: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links at the least Jaccard similarity that connect whatever is connected within each group of ``lines``.
+
+    A group ends before each of ``ends``. Groups are taken together up to a number of characters.
+    """
+    lengths = np.cumsum([len(line) for line in lines])
+    links, start = [(nodes[:0], nodes[:0])], 0
+    while start < len(ends):
+        first = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(lengths[ends - 1], BATCH_CHARS + (lengths[first - 1] if first else 0))))
+        group = np.repeat(np.arange(stop - start), np.diff(ends[start:stop], prepend=first))
+        a, b = _links_within(group, lines[first:ends[stop - 1]])
+        links.append((nodes[first + a], nodes[first + b]))
+        start = stop
+    return tuple(map(np.concatenate, zip(*links)))
+
+
+def _links_within(group: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places (a, b) of linked lines.
+
+    In each turn one line of every group is compared with those of its group that no link has reached yet: its
+    shingles are marked, and the marked ones of the others counted. Lines that were reached take their turn first.
     """
-    a, b, parts = [], [], [shingles(line) for line in lines]
-    every, shingle = np.unique(np.concatenate(parts), return_inverse=True)
-    sizes = np.array([len(part) for part in parts])
-    starts, marked, rest = np.cumsum(sizes) - sizes, np.zeros(len(every), dtype=bool), np.arange(len(parts))
-    while rest.size:
-        reached, rest = [rest[-1]], rest[:-1]
-        while reached and rest.size:
-            i = reached.pop()
-            own = shingle[starts[i]:starts[i] + sizes[i]]
+    shingle, sizes = distinct_shingles(lines, group)
+    starts, marked = np.cumsum(sizes) - sizes, np.zeros(len(shingle), dtype=bool)
+    open_, reached = np.arange(len(lines)), np.zeros(len(lines), dtype=bool)
+    a, b = [open_[:0]], [open_[:0]]
+    while open_.size:
+        firsts = np.flatnonzero(np.diff(group[open_], prepend=-1))
+        counts = np.diff(firsts, append=len(open_))
+        turn = np.repeat(np.maximum.reduceat(open_ + len(lines) * reached[open_], firsts) % len(lines), counts)
+        # sets of too different sizes can't be similar
+        alike = np.minimum(sizes[open_], sizes[turn]) >= SIMILARITY * np.maximum(sizes[open_], sizes[turn])
+        compared = ~reached[open_] & (open_ != turn) & alike
+        one, other = turn[compared], open_[compared]
+        if other.size:
+            own = np.unique(one)
+            own = shingle[_ranges(starts[own], sizes[own])]
             marked[own] = True
-            both = np.add.reduceat(marked[shingle], starts, dtype=np.int64)[rest]
+            both = np.add.reduceat(marked[shingle[_ranges(starts[other], sizes[other])]], np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
             marked[own] = False
-            near = both >= SIMILARITY * (sizes[i] + sizes[rest] - both)
-            a += [nodes[i]] * int(near.sum())
-            b += nodes[rest[near]].tolist()
-            reached += rest[near].tolist()
-            rest = rest[~near]
-    return a, b
+            near = both >= SIMILARITY * (sizes[one] + sizes[other] - both)
+            a.append(one[near])
+            b.append(other[near])
+            reached[other[near]] = True
+        waiting = np.repeat(np.logical_or.reduceat(~reached[open_] & (open_ != turn), firsts), counts)
+        open_ = open_[waiting & (open_ != turn)]
+    return np.concatenate(a), np.concatenate(b)
 
 
 def _has_words(line: Column) -> Column:
@@ -128,31 +193,47 @@ def _entries(texts: DataFrame) -> DataFrame:
     """Band keys of the lines of ``texts`` (text) that share one with a line of a near mark, as (bucket, node)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 found = {line for text in batch.column(0).slice(at, BATCH_TEXTS).to_pylist() for line in (text or "").split("\n")}
-                lines = [line for line in found if line and not line.isspace()]
-                for part in (lines[i:i + BATCH_LINES] for i in range(0, len(lines), BATCH_LINES)):
-                    ids = np.array([xxhash.xxh64_intdigest(line.encode(), 42) for line in part], dtype=np.uint64)
-                    keys, marks = band_keys(part)
-                    columns = [keys.ravel(), np.repeat(ids, BANDS), np.repeat(marks, BANDS)]
+                known = {xxhash.xxh64_intdigest(line.encode(), 42): line for line in found if line and not line.isspace()}
+                new = [(node, line) for node, line in known.items() if node not in seen]
+                seen = seen if len(seen) < REMEMBERED_LINES else set()
+                seen.update(known)
+                for part in (new[i:i + BATCH_LINES] for i in range(0, len(new), BATCH_LINES)):
+                    nodes, lines = zip(*part)
+                    keys, marks = band_keys(lines)
+                    columns = [keys.ravel(), np.repeat(np.array(nodes, dtype=np.uint64), BANDS), np.repeat(marks, BANDS)]
                     yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["bucket", "node", "mark"])
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = [np.zeros(0, dtype=np.int64)] * 3
+        waiting, passing = [[np.zeros(0, dtype=np.int64)] * 3], None
         for batch in batches:
-            rows = [np.concatenate([old, new.to_numpy()]) for old, new in zip(waiting, batch.columns)]
-            end = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0  # the last bucket may go on
-            waiting = [column[end:] for column in rows]
-            yield near([column[:end] for column in rows])
-        yield near(waiting)
-
-    def near(rows: list[np.ndarray]) -> pa.RecordBatch:
-        kept = with_near_marks(rows[0], rows[2].view(np.uint64))
-        return pa.RecordBatch.from_arrays([pa.array(column[kept]) for column in rows[:2]], ["bucket", "node"])
+            columns = [column.to_numpy() for column in batch.columns]
+            if not batch.num_rows:
+                continue
+            last = columns[0][-1]
+            if columns[0][0] == last and last == passing:  # within a bucket that is too large to hold
+                yield entries(columns)
+                continue
+            waiting.append(columns)
+            if columns[0][0] != last:
+                rows = [np.concatenate(parts) for parts in zip(*waiting)]
+                end = np.searchsorted(rows[0], last)  # the last bucket may go on
+                yield entries(candidates([column[:end] for column in rows], passing))
+                waiting, passing = [[column[end:] for column in rows]], None
+            elif sum(len(part[0]) for part in waiting) > HELD_ENTRIES:
+                rows = [np.concatenate(parts) for parts in zip(*waiting)]
+                yield entries(candidates(rows, last))
+                waiting, passing = [[column[:0] for column in rows]], last
+        yield entries(candidates([np.concatenate(parts) for parts in zip(*waiting)], passing))
+
+    def entries(rows: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in rows[:2]], ["bucket", "node"])
 
     signed = texts.mapInArrow(sign, "bucket long, node long, mark long")
-    return signed.repartition("bucket").distinct().sortWithinPartitions("bucket").mapInArrow(narrow, "bucket long, node long")
+    return signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(narrow, "bucket long, node long").distinct()
 
 
 def line_components(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -169,7 +250,7 @@ def line_components(texts: DataFrame, lines: DataFrame) -> DataFrame:
     found = split.select(F.explode(F.transform("wanted", lambda w: F.struct(w["node"], F.get("split", w["line_no"]).alias("line")))).alias("found"))
     known = found.select("found.node", "found.line").dropDuplicates(["node"])
     lined = groups.join(known, "node").select(*together, "node", "line")
-    return connected_components(link_groups(lined, similar_lines, together))
+    return connected_components(link_groups(lined, similar_lines, together, at_once=True))
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
