@@ -27,13 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS, with_low: bool = False) -> DataFrame:
+def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS, also: Sequence[str] = ()) -> DataFrame:
     """Nodes that share a bucket of ``entries`` (bucket, node), in groups of bounded size to be compared.
 
     Hash tables often put the same nodes together many times: a set's size, ends and combined hash identify
     it, and one of its buckets stays. A set of up to ``block_rows`` nodes is one group. A larger one is split
     into blocks and every two blocks form a group, so that each pair of its nodes still meets in some group.
-    Columns: bucket, block, other (which name the group), node; ``with_low`` adds the bucket's smallest node.
+    Columns: bucket, block, other (which name the group), node; ``also`` names further columns
+    of ``entries``, or ``low``, the bucket's smallest node.
     """
     own = Window.partitionBy("bucket")
     shared = stored(
@@ -49,8 +50,7 @@ def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS, with_low:
         .withColumn("blocks", F.ceil(F.col("n") / block_rows).cast("int"))
         .withColumn("own", F.pmod(F.xxhash64("node", F.lit("block")), "blocks").cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("bucket", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"), "node",
-                *(["low"] if with_low else []))
+        .select("bucket", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"), "node", *also)
     )
 
 

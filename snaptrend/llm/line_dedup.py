@@ -25,9 +25,9 @@ SIMILARITY = 0.8
 # Lines at the least similarity share a band with a probability of 1 - (1 - 0.8 ** 5) ** 14 = 99.6 %.
 BANDS = 14
 BAND_ROWS = 5
-# Most bits in which the 64-bit marks of two similar lines differ. One bit in ten does at the least similarity,
-# so that one such pair in 10,000 has more.
-MARK_RADIUS = 16
+# Most places in which the marks of two similar lines differ, of 64. Of a signature's first 64 values a mark holds two
+# bits each, which differ in 15 % of the places at the least similarity: one such pair in 10,000 has more.
+MARK_RADIUS = 21
 # In a bucket with more lines, those without a near mark up to here all stay candidates.
 MOST_STEPS = 10_000
 BATCH_TEXTS = 256
@@ -53,7 +53,7 @@ def _rolling(text: str) -> np.ndarray:
 
 
 def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """One row of ``BANDS`` keys per line, and its mark: a bit of each of the signature's first 64 values.
+    """One row of ``BANDS`` keys per line, and one of two words with its mark: a bit of each of 64 values in either.
 
     A line shorter than a shingle is one shingle.
     """
@@ -64,7 +64,7 @@ def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.cumsum([0, *(lengths[:-1] + gap)])
     cuts = np.column_stack([starts, starts + np.maximum(lengths - gap, 1)]).ravel()
     cuts = cuts[:-1] if cuts[-1] >= len(codes) else cuts
-    keys, marks, mixed = np.empty((len(lines), BANDS), dtype=np.uint64), np.zeros(len(lines), dtype=np.uint64), np.empty_like(codes)
+    keys, marks, mixed = np.empty((len(lines), BANDS), dtype=np.uint64), np.zeros((len(lines), 2), dtype=np.uint64), np.empty_like(codes)
     for band in range(BANDS):
         key = np.full(len(lines), band, dtype=np.uint64)
         for i in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
@@ -72,12 +72,18 @@ def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.multiply(mixed, _MIX[1, i] | np.uint32(1), out=mixed)
             least = np.minimum.reduceat(mixed, cuts)[::2]
             if i < 64:
-                marks |= (least >> np.uint32(8) & np.uint32(1)).astype(np.uint64) << np.uint64(i)
+                for word in range(2):
+                    marks[:, word] |= (least >> np.uint32(8 + word) & np.uint32(1)).astype(np.uint64) << np.uint64(i)
             key = (key ^ (key >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) + least
         keys[:, band] = key ^ (key >> np.uint64(32))
     return keys, marks
 
 
+def near_marks(marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the marks at places ``a`` and ``b`` are as near as those of similar lines."""
+    return np.bitwise_count(marks[a, 0] ^ marks[b, 0] | marks[a, 1] ^ marks[b, 1]) <= MARK_RADIUS
+
+
 def with_near_marks(buckets: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Which rows, sorted by bucket, have another row with a near mark in their bucket."""
     found, at, step = np.zeros(len(marks), dtype=bool), np.arange(len(marks)), 1
@@ -88,13 +94,13 @@ def with_near_marks(buckets: np.ndarray, marks: np.ndarray) -> np.ndarray:
             return found
         if step > MOST_STEPS:
             return found | np.isin(buckets, buckets[at])
-        near = at[np.bitwise_count(marks[at] ^ marks[at + step]) <= MARK_RADIUS]
+        near = at[near_marks(marks, at, at + step)]
         found[near] = found[near + step] = True
         step += 1
 
 
 def candidates(rows: list[np.ndarray], whole: int | None = None) -> list[np.ndarray]:
-    """Those of ``rows`` (bucket, node, mark), sorted by bucket, that have another node of a near mark in their bucket.
+    """Those of ``rows`` (bucket, node, mark, more), sorted by bucket, that have another node of a near mark in their bucket.
 
     All rows of the bucket ``whole`` stay.
     """
@@ -105,7 +111,7 @@ def candidates(rows: list[np.ndarray], whole: int | None = None) -> list[np.ndar
     rows = [column[order] for column in rows]
     new = np.append(True, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1]))[:len(order)]
     rows = [column[new] for column in rows]
-    kept = with_near_marks(rows[0], rows[2].view(np.uint64)) | (rows[0] == whole)
+    kept = with_near_marks(rows[0], np.column_stack(rows[2:]).view(np.uint64)) | (rows[0] == whole)
     return [column[kept] for column in rows]
 
 
@@ -131,31 +137,32 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def similar_lines(ends: np.ndarray, nodes: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def similar_lines(ends: np.ndarray, nodes: np.ndarray, mark: np.ndarray, more: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links at the least Jaccard similarity that connect whatever is connected within each group of ``lines``.
 
     A group ends before each of ``ends``. Groups are taken together up to a number of characters.
     """
-    lengths = np.cumsum([len(line) for line in lines])
+    lengths, marks = np.cumsum([len(line) for line in lines]), np.column_stack([mark, more]).view(np.uint64)
     links, start = [(nodes[:0], nodes[:0])], 0
     while start < len(ends):
         first = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(lengths[ends - 1], BATCH_CHARS + (lengths[first - 1] if first else 0))))
         group = np.repeat(np.arange(stop - start), np.diff(ends[start:stop], prepend=first))
-        a, b = _links_within(group, lines[first:ends[stop - 1]])
+        a, b = _links_within(group, marks[first:ends[stop - 1]], lines[first:ends[stop - 1]])
         links.append((nodes[first + a], nodes[first + b]))
         start = stop
     return tuple(map(np.concatenate, zip(*links)))
 
 
-def _links_within(group: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _links_within(group: np.ndarray, marks: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places (a, b) of linked lines.
 
-    In each turn one line of every group is compared with those of its group that no link has reached yet: its
-    shingles are marked, and the marked ones of the others counted. Lines that were reached take their turn first.
+    In each turn one line of every group is compared with those of its group that have a near mark and that no link
+    has reached yet: its shingles are ticked, and the ticked ones of the others counted. Lines that were reached take
+    their turn first.
     """
     shingle, sizes = distinct_shingles(lines, group)
-    starts, marked = np.cumsum(sizes) - sizes, np.zeros(len(shingle), dtype=bool)
+    starts, ticked = np.cumsum(sizes) - sizes, np.zeros(len(shingle), dtype=bool)
     open_, reached = np.arange(len(lines)), np.zeros(len(lines), dtype=bool)
     a, b = [open_[:0]], [open_[:0]]
     while open_.size:
@@ -164,14 +171,14 @@ def _links_within(group: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.
         turn = np.repeat(np.maximum.reduceat(open_ + len(lines) * reached[open_], firsts) % len(lines), counts)
         # sets of too different sizes can't be similar
         alike = np.minimum(sizes[open_], sizes[turn]) >= SIMILARITY * np.maximum(sizes[open_], sizes[turn])
-        compared = ~reached[open_] & (open_ != turn) & alike
+        compared = ~reached[open_] & (open_ != turn) & alike & near_marks(marks, open_, turn)
         one, other = turn[compared], open_[compared]
         if other.size:
             own = np.unique(one)
             own = shingle[_ranges(starts[own], sizes[own])]
-            marked[own] = True
-            both = np.add.reduceat(marked[shingle[_ranges(starts[other], sizes[other])]], np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
-            marked[own] = False
+            ticked[own] = True
+            both = np.add.reduceat(ticked[shingle[_ranges(starts[other], sizes[other])]], np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
+            ticked[own] = False
             near = both >= SIMILARITY * (sizes[one] + sizes[other] - both)
             a.append(one[near])
             b.append(other[near])
@@ -190,7 +197,10 @@ def _line_id(line: Column) -> Column:
 
 
 def _entries(texts: DataFrame) -> DataFrame:
-    """Band keys of the lines of ``texts`` (text) that share one with a line of a near mark, as (bucket, node)."""
+    """Band keys of the lines of ``texts`` (text) that share one with a line of a near mark.
+
+    Columns: bucket, node, and mark and more, the two words of the mark.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -204,11 +214,11 @@ def _entries(texts: DataFrame) -> DataFrame:
                 for part in (new[i:i + BATCH_LINES] for i in range(0, len(new), BATCH_LINES)):
                     nodes, lines = zip(*part)
                     keys, marks = band_keys(lines)
-                    columns = [keys.ravel(), np.repeat(np.array(nodes, dtype=np.uint64), BANDS), np.repeat(marks, BANDS)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["bucket", "node", "mark"])
+                    columns = [keys.ravel(), *(np.repeat(c, BANDS) for c in (np.array(nodes, dtype=np.uint64), *marks.T))]
+                    yield entries([c.view(np.int64) for c in columns])
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, passing = [[np.zeros(0, dtype=np.int64)] * 3], None
+        waiting, passing = [[np.zeros(0, dtype=np.int64)] * 4], None
         for batch in batches:
             columns = [column.to_numpy() for column in batch.columns]
             if not batch.num_rows:
@@ -230,10 +240,11 @@ def _entries(texts: DataFrame) -> DataFrame:
         yield entries(candidates([np.concatenate(parts) for parts in zip(*waiting)], passing))
 
     def entries(rows: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in rows[:2]], ["bucket", "node"])
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in rows], names)
 
-    signed = texts.mapInArrow(sign, "bucket long, node long, mark long")
-    return signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(narrow, "bucket long, node long").distinct()
+    names = ["bucket", "node", "mark", "more"]
+    schema = ", ".join(f"{name} long" for name in names)
+    return texts.mapInArrow(sign, schema).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(narrow, schema).distinct()
 
 
 def line_components(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -243,13 +254,14 @@ def line_components(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """
     # buckets with the same smallest line mostly hold the same lines: these are sent and cut once for all of them
     together = ["low", "block", "other"]
-    groups = stored(colliding_groups(_entries(texts.select("text")), with_low=True).select(*together, "node").distinct(), "line-groups")
+    marked = ["node", "mark", "more"]
+    groups = stored(colliding_groups(_entries(texts.select("text")), also=["low", *marked[1:]]).select(*together, *marked).distinct(), "line-groups")
     wanted = groups.select("node").distinct().join(lines, "node").select("node", "first.doc", "first.line_no")
     by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
     split = texts.join(by_doc, "doc").select("wanted", F.split("text", "\n").alias("split"))
     found = split.select(F.explode(F.transform("wanted", lambda w: F.struct(w["node"], F.get("split", w["line_no"]).alias("line")))).alias("found"))
     known = found.select("found.node", "found.line").dropDuplicates(["node"])
-    lined = groups.join(known, "node").select(*together, "node", "line")
+    lined = groups.join(known, "node").select(*together, *marked, "line")
     return connected_components(link_groups(lined, similar_lines, together, at_once=True))
 
 
