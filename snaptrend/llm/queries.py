@@ -62,9 +62,12 @@ def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.section_token_counts(corpus(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, their places, and a digest of the places."""
-    found = secret_scan.scan(corpus(spark, tables_dir, "documents"), run_folder(spark, "secret-ledger"))
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets of every document: counts by kind, their places, and a digest of the places.
+
+    With ``ledger_dir`` the ledger there lasts, and a later run scans only texts that it lacks.
+    """
+    found = secret_scan.scan(corpus(spark, tables_dir, "documents"), ledger_dir or run_folder(spark, "secret-ledger"))
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size("secrets") - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in secret_scan.RULES]
