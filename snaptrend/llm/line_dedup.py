@@ -7,7 +7,7 @@ linked lines are joined into components, and the first line of each component st
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrend.llm.common import colliding_groups, connected_components, link_groups, stored
+from snaptrend.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # A power of two. Short, as one changed character costs a line up to so many shingles: a line of 100 characters
 # with another word in it still has the least similarity.
@@ -31,7 +32,7 @@ MARK_RADIUS = 21
 # In a bucket with more lines, those without a near mark up to here all stay candidates.
 MOST_STEPS = 10_000
 BATCH_TEXTS = 256
-BATCH_LINES = 500
+BATCH_LINES = 250
 # Characters of all lines that are compared at once, unless one group has more.
 BATCH_CHARS = 100_000
 # Lines that a task remembers, so that it signs one that stands in very many documents but rarely.
@@ -39,7 +40,8 @@ REMEMBERED_LINES = 200_000
 # Entries of one bucket that a task holds. Of larger buckets, all lines stay candidates.
 HELD_ENTRIES = 2_000_000
 
-_MIX = np.random.default_rng(7).integers(0, 2**32, size=(2, BANDS * BAND_ROWS), dtype=np.uint32)
+# Each odd factor puts the hashes of all shingles in another order.
+_FACTORS = np.random.default_rng(7).integers(0, 2**32, size=BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
 
 
 def _rolling(text: str) -> np.ndarray:
@@ -52,31 +54,31 @@ def _rolling(text: str) -> np.ndarray:
     return codes
 
 
+def _shingles(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of every line as 64-bit hashes, line after line, and how many each has."""
+    gap = SHINGLE_CHARS - 1
+    lengths = np.array([len(line) for line in lines])
+    widths = np.maximum(lengths - gap, 1)
+    return _rolling(("\0" * gap).join([*lines, ""]))[_ranges(np.cumsum(lengths + gap) - lengths - gap, widths)], widths
+
+
 def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """One row of ``BANDS`` keys per line, and one of two words with its mark: a bit of each of 64 values in either.
 
     A line shorter than a shingle is one shingle.
     """
-    gap = SHINGLE_CHARS - 1
-    lengths = np.array([len(line) for line in lines])
-    codes = _rolling(("\0" * gap).join([*lines, ""]))
+    codes, widths = _shingles(lines)
     codes = ((codes ^ (codes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
-    starts = np.cumsum([0, *(lengths[:-1] + gap)])
-    cuts = np.column_stack([starts, starts + np.maximum(lengths - gap, 1)]).ravel()
-    cuts = cuts[:-1] if cuts[-1] >= len(codes) else cuts
-    keys, marks, mixed = np.empty((len(lines), BANDS), dtype=np.uint64), np.zeros((len(lines), 2), dtype=np.uint64), np.empty_like(codes)
-    for band in range(BANDS):
-        key = np.full(len(lines), band, dtype=np.uint64)
-        for i in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
-            np.bitwise_xor(codes, _MIX[0, i], out=mixed)
-            np.multiply(mixed, _MIX[1, i] | np.uint32(1), out=mixed)
-            least = np.minimum.reduceat(mixed, cuts)[::2]
-            if i < 64:
-                for word in range(2):
-                    marks[:, word] |= (least >> np.uint32(8 + word) & np.uint32(1)).astype(np.uint64) << np.uint64(i)
-            key = (key ^ (key >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) + least
-        keys[:, band] = key ^ (key >> np.uint64(32))
-    return keys, marks
+    starts, mixed = np.cumsum(widths) - widths, np.empty_like(codes)
+    least = np.empty((BANDS * BAND_ROWS, len(lines)), dtype=np.uint32)
+    for factor, row in zip(_FACTORS, least):
+        np.minimum.reduceat(np.multiply(codes, factor, out=mixed), starts, out=row)
+    bits = [np.packbits(least[:64] >> np.uint32(8 + word) & np.uint32(1), axis=0, bitorder="little") for word in range(2)]
+    marks = np.column_stack([np.ascontiguousarray(word.T).view("<u8") for word in bits])
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), axis=1)
+    for i in range(BAND_ROWS):
+        keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) + least[i::BAND_ROWS]
+    return (keys ^ (keys >> np.uint64(32))).T, marks
 
 
 def near_marks(marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -120,10 +122,7 @@ def distinct_shingles(lines: np.ndarray, group: np.ndarray) -> tuple[np.ndarray,
 
     Shingles are numbered from 0, and equal ones of different groups get different numbers.
     """
-    gap = SHINGLE_CHARS - 1
-    lengths = np.array([len(line) for line in lines])
-    widths = np.maximum(lengths - gap, 1)
-    hashes = _rolling(("\0" * gap).join([*lines, ""]))[_ranges(np.cumsum(lengths + gap) - lengths - gap, widths)]
+    hashes, widths = _shingles(lines)
     hashes ^= np.repeat(group.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), widths)
     numbers, every = pd.factorize(hashes)
     bits = len(every).bit_length()
@@ -247,22 +246,16 @@ def _entries(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, schema).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(narrow, schema).distinct()
 
 
-def line_components(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Components (node, root) of the distinct lines in ``texts`` (doc, text).
-
-    ``lines`` says where each line occurs first: node, first (with doc and line_no).
-    """
+def line_components(texts: DataFrame) -> DataFrame:
+    """Components (node, root) of the distinct lines in ``texts`` (text)."""
     # buckets with the same smallest line mostly hold the same lines: these are sent and cut once for all of them
     together = ["low", "block", "other"]
     marked = ["node", "mark", "more"]
-    groups = stored(colliding_groups(_entries(texts.select("text")), also=["low", *marked[1:]]).select(*together, *marked).distinct(), "line-groups")
-    wanted = groups.select("node").distinct().join(lines, "node").select("node", "first.doc", "first.line_no")
-    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
-    split = texts.join(by_doc, "doc").select("wanted", F.split("text", "\n").alias("split"))
-    found = split.select(F.explode(F.transform("wanted", lambda w: F.struct(w["node"], F.get("split", w["line_no"]).alias("line")))).alias("found"))
-    known = found.select("found.node", "found.line").dropDuplicates(["node"])
-    lined = groups.join(known, "node").select(*together, *marked, "line")
-    return connected_components(link_groups(lined, similar_lines, together, at_once=True))
+    groups = stored(colliding_groups(_entries(texts), also=["low", *marked[1:]]).select(*together, *marked).distinct(), "line-groups")
+    wanted = stored(groups.select("node").distinct(), "compared-lines")
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select(_line_id(F.col("line")).alias("node"), "line")
+    known = lines.join(broadcast_if_small(wanted), "node").dropDuplicates(["node"])
+    return connected_components(link_groups(groups.join(known, "node").select(*together, *marked, "line"), similar_lines, together, at_once=True))
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -274,24 +267,25 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), F.xxhash64(id_column, text_column).alias("doc"))
     texts = keyed.select("doc", F.col("whole")[id_column].alias("id"), F.col("whole")[text_column].alias("text")).where("text is not null")
-    split = texts.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    places = stored(split.select("doc", "id", "line_no", F.when(_has_words(F.col("line")), _line_id(F.col("line"))).alias("node")), "lines")
+    split = texts.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(_has_words(F.col("line")))
+    places = stored(split.select("doc", "id", "line_no", _line_id(F.col("line")).alias("node")), "lines")
+    roots = line_components(texts.select("text"))
     place = F.struct("id", "line_no", "doc")
-    firsts = places.where("node is not null").groupBy("node").agg(F.min(place).alias("first"))
-    roots = line_components(texts, firsts)
-    rooted = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    stays = rooted.groupBy("root").agg(F.min("first").alias("stays"))
-    nodes = rooted.join(stays, "root").select("node", "stays")
-    kept = places.join(nodes, "node", "left").select("doc", "line_no", (F.col("node").isNull() | F.col("stays").eqNullSafe(place)).alias("kept"))
-    changed = (
-        kept.distinct().groupBy("doc")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "kept"))).alias("lines"), F.count_if(~F.col("kept")).alias("removed_lines"))
-        .where("removed_lines > 0")
-    )
+    rooted = places.join(broadcast_if_small(roots), "node", "left").select(F.coalesce("root", "node").alias("root"), place.alias("place"))
+    # most lines stand alone and need no further look
+    repeated = stored(rooted.groupBy("root").agg(F.min("place").alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-lines")
+    others = rooted.join(broadcast_if_small(repeated), "root").where(~F.col("place").eqNullSafe(F.col("stays")))
+    removed = stored(others.select("place.doc", "place.line_no"), "removed-lines")
+    changed = removed.groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
+    if removed.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:  # bounds the sets too
+        changed = F.broadcast(changed)
     text = F.col("whole")[text_column]
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: F.get("lines", i)["kept"]), "\n")
+    # sets and positions, so that the time for a text grows with its lines only
+    lines = keyed.join(changed, "doc", "left").withColumn("lines", F.when(F.col("removed").isNotNull(), F.split(text, "\n")))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    left = F.array_join(F.transform(stay, lambda line_no: F.get("lines", line_no)), "\n")
     columns = {c: F.col("whole")[c] for c in docs.columns} | {
-        text_column: F.when(F.col("lines").isNull(), text).otherwise(left),
-        "removed_lines": F.coalesce("removed_lines", F.lit(0)),
+        text_column: F.when(F.col("removed").isNull(), text).otherwise(left),
+        "removed_lines": F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")),
     }
-    return keyed.join(changed, "doc", "left").select(*[value.alias(name) for name, value in columns.items()])
+    return lines.select(*[value.alias(name) for name, value in columns.items()])

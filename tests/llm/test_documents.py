@@ -114,6 +114,15 @@ def test_a_line_of_100_characters_with_one_changed_word_goes(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in found.collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_a_text_of_very_many_lines_keeps_one_of_each(spark):
+    lines = [f"{i * 7919 % 1_000_003:x} {i}" for i in range(40_000)]
+    rows = [(1, "\n".join(lines[:20_000])), (2, "\n".join(lines))]
+    found = {r["doc_id"]: r for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2]["removed_lines"] >= 20_000
+    assert len(found[2]["text"].split("\n")) == 40_000 - found[2]["removed_lines"]
+    assert set(found[2]["text"].split("\n")) <= set(lines[20_000:])
+
+
 def test_line_links_equal_all_pairs(spark):
     lines = sorted({t for t in made_up_texts(9) if t and "\n" not in t and t.strip()})
     sets = [{x[i:i + 4] for i in range(max(1, len(x) - 3))} for x in lines]
