@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrend.llm.common import colliding_groups, connected_components, link_groups, stored
-from snaptrend.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from snaptrend.operators.joins import broadcast_if_small
 
 # A power of two. Short, as one changed character costs a line up to so many shingles: a line of 100 characters
 # with another word in it still has the least similarity.
@@ -39,6 +39,8 @@ BATCH_CHARS = 100_000
 REMEMBERED_LINES = 200_000
 # Entries of one bucket that a task holds. Of larger buckets, all lines stay candidates.
 HELD_ENTRIES = 2_000_000
+# Most places of repeated lines that are broadcast; with more, places and texts are shuffled.
+SENT_PLACES = 1_000_000
 
 # Each odd factor puts the hashes of all shingles in another order.
 _FACTORS = np.random.default_rng(7).integers(0, 2**32, size=BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
@@ -258,12 +260,32 @@ def line_components(texts: DataFrame) -> DataFrame:
     return connected_components(link_groups(groups.join(known, "node").select(*together, *marked, "line"), similar_lines, together, at_once=True))
 
 
-def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _repeats(rooted: DataFrame) -> DataFrame:
+    """All places but the first of each ``root`` in ``rooted`` (root, place): doc, line_no and ``holder``, the first one's document."""
+    # most lines stand alone and need no further look
+    firsts = rooted.groupBy("root").agg(F.min("place").alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n")
+    others = rooted.join(broadcast_if_small(stored(firsts, "repeated-lines"), SENT_PLACES), "root").where(~F.col("place").eqNullSafe(F.col("stays")))
+    return stored(others.select("place.doc", "place.line_no", F.col("stays.doc").alias("holder")), "removed-lines")
+
+
+def _copies(removed: DataFrame, places: DataFrame, share: float) -> DataFrame:
+    """Documents (doc) of whose lines at least ``share`` stays in one other document."""
+    held = removed.where("holder <> doc").groupBy("doc", "holder").agg(F.count_distinct("line_no").alias("held"))
+    most = held.groupBy("doc").agg(F.max("held").alias("held"))
+    sizes = places.groupBy("doc").agg(F.count_distinct("line_no").alias("n"))
+    return most.join(sizes, "doc").where(F.col("held") >= share * F.col("n")).select("doc")
+
+
+def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                           copied: float | None = None) -> DataFrame:
     """``docs`` with each group of equal or similar lines kept once, and ``removed_lines``, the number of others.
 
     The line of the smallest id stays, within a document the first. Lines without words stay. A document
     of which nothing is left keeps its row with an empty text; a null text stays null. Rows with the same id
     and text count as one document and keep the same lines. An input column ``removed_lines`` is replaced.
+
+    Of a near copy, a few changed lines would stay. With ``copied``, a document loses all lines with words if at least
+    that share of them stays in one other document. What others share with it then stays in the first of these.
     """
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), F.xxhash64(id_column, text_column).alias("doc"))
     texts = keyed.select("doc", F.col("whole")[id_column].alias("id"), F.col("whole")[text_column].alias("text")).where("text is not null")
@@ -272,12 +294,13 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     roots = line_components(texts.select("text"))
     place = F.struct("id", "line_no", "doc")
     rooted = places.join(broadcast_if_small(roots), "node", "left").select(F.coalesce("root", "node").alias("root"), place.alias("place"))
-    # most lines stand alone and need no further look
-    repeated = stored(rooted.groupBy("root").agg(F.min("place").alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-lines")
-    others = rooted.join(broadcast_if_small(repeated), "root").where(~F.col("place").eqNullSafe(F.col("stays")))
-    removed = stored(others.select("place.doc", "place.line_no"), "removed-lines")
+    removed = _repeats(rooted)
+    if copied is not None:
+        copies = broadcast_if_small(stored(_copies(removed, places, copied), "copied-documents"))
+        others = rooted.withColumn("doc", F.col("place.doc")).join(copies, "doc", "left_anti").drop("doc")
+        removed = _repeats(others).select("doc", "line_no").union(places.join(copies, "doc", "left_semi").select("doc", "line_no"))
     changed = removed.groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
-    if removed.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:  # bounds the sets too
+    if removed.limit(SENT_PLACES + 1).count() <= SENT_PLACES:  # bounds the sets too
         changed = F.broadcast(changed)
     text = F.col("whole")[text_column]
     # sets and positions, so that the time for a text grows with its lines only

@@ -114,6 +114,17 @@ def test_a_line_of_100_characters_with_one_changed_word_goes(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in found.collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_nothing_stays_of_a_near_copy_if_so_asked(spark):
+    lines = [f"{word} {i * 7919:x} stands alone in line {i * i}" for i, word in enumerate("amber birch cedar delta ember fjord grove heron inlet joker".split())]
+    other = "this passage is written anew and has no like anywhere else"
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines[:9], other])), (3, "\n".join([*lines[:5], other + " in 1900", "", "one more", "and more"])), (4, "tail\ntail")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs).collect()}
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs, copied=0.8).collect()}
+    assert plain == {1: rows[0][1], 2: other, 3: "\none more\nand more", 4: "tail"}
+    assert found == plain | {2: "", 3: f"{other} in 1900\n\none more\nand more"}
+
+
 def test_a_text_of_very_many_lines_keeps_one_of_each(spark):
     lines = [f"{i * 7919 % 1_000_003:x} {i}" for i in range(40_000)]
     rows = [(1, "\n".join(lines[:20_000])), (2, "\n".join(lines))]
