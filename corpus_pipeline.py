@@ -14,6 +14,9 @@ from snaptrend.llm.common import corpus, stored
 from snaptrend.operators.joins import broadcast_if_small
 from snaptrend.session import run_folder
 
+# Share of a document's lines in one other document from which on it counts as a copy, and none of its lines stays.
+COPIED = 0.8
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
@@ -23,8 +26,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that stand earlier in the corpus; one may end up with an empty text."""
-    found = line_dedup.without_repeated_lines(docs)
+    """Documents without lines that stand earlier in the corpus; copies and near copies end up with an empty text."""
+    found = line_dedup.without_repeated_lines(docs, copied=COPIED)
     n_chars = F.when(F.col("removed_lines") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return found.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
