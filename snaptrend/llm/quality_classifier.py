@@ -56,7 +56,7 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [statistics(t or "") for t in batch.column(1).to_pylist()]
+            found = [statistics(text.as_py() or "") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["id", "statistics"])
 
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -46,8 +46,8 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            marks = np.array([text_fingerprint(t or b"", shingle_words) for t in texts], dtype=np.uint64)
+            texts = batch.column(1).cast(pa.binary())
+            marks = np.array([text_fingerprint(text.as_py() or b"", shingle_words) for text in texts], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["id", "fingerprint"])
 
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
