@@ -65,10 +65,12 @@ def player_viewer_comparison(players: DataFrame, names: DataFrame, streams: Data
         .groupBy("game_key", "slot").agg(F.sum("n").alias("viewers")).where("viewers is not null")
     )
     varies = (F.min("players") < F.max("players")) & (F.min("viewers") < F.max("viewers"))
+    # F.corr fails by a division by zero where a side never varies, even within F.when: Spark computes all aggregates first
+    correlation = F.try_divide(F.covar_pop("players", "viewers"), F.stddev_pop("players") * F.stddev_pop("viewers"))
     return (
         played.join(watched, ["game_key", "slot"]).groupBy("game_key")
         .agg(F.count("*").alias("shared_slots"), F.avg("players").alias("average_players"), F.avg("viewers").alias("average_viewers"),
-             F.when(varies, F.corr("players", "viewers")).alias("correlation"))
+             F.when(varies, correlation).alias("correlation"))
         .select("game_key", "shared_slots", "average_players", "average_viewers",
                 _per_hundred("average_viewers", "average_players").alias("viewers_per_100_players"), "correlation")
     )

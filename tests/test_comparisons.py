@@ -34,6 +34,16 @@ def test_players_and_viewers_meet_by_name_and_hour(spark):
     assert [r[1:] for r in one] == [(1, 35.0, 70.0, 200.0, None)]
 
 
+def test_no_correlation_with_a_side_that_never_varies(spark):
+    hours = ["2025-01-01 00:00:00", "2025-01-01 04:00:00"]
+    listed = frame(spark, [("1", "River World")], schemas.LOADED["app_names"])
+    for played, watched in (((10, 10), (5, 7)), ((10, 20), (5, 5)), ((10, 10), (5, 5))):
+        found = comparisons.player_viewer_comparison(
+            players(spark, [("1", n, hour) for n, hour in zip(played, hours)]),
+            listed, streams(spark, [("a", "River World", n, hour) for n, hour in zip(watched, hours)])).collect()
+        assert [(r["shared_slots"], r["correlation"]) for r in found] == [(2, None)]
+
+
 def test_sales_with_a_known_start(spark):
     sold = prices(spark, [("1", 0, 1), ("1", 20, 3), ("1", None, 4), ("1", 50, 5), ("1", 0, 6), ("1", 10, 9), ("2", 30, 1), ("2", 0, 2)])
     played = players(spark, [("1", 10, "2025-01-01 08:00:00"), ("1", 20, "2025-01-02 08:00:00"), ("1", 60, "2025-01-04 08:00:00"),
