@@ -8,10 +8,12 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from snaptrend import schemas
 from snaptrend.operators.components import connected_parts
 from snaptrend.plans import games, tags
+from snaptrend.sinks.writers import stored
 from tests.helpers import players, ts
 
 START = datetime(2025, 1, 1)
@@ -61,6 +63,25 @@ def test_network_scores_solve_their_equation(spark):
         assert found[name]["score"] == pytest.approx(score, rel=1e-6) and found[name]["linked_games"] == np.count_nonzero(own)
 
 
+def test_linked_games_in_several_tables(spark):
+    pick = random.Random(4)
+    shown = [pick.sample(range(100), pick.randrange(2, 9)) for _ in range(60)]
+    linked = defaultdict(set)
+    for a, b in (pair for games_ in shown for pair in permutations(games_, 2)):
+        linked[a].add(b)
+    found = games.linked_games(spark.createDataFrame([(g,) for g in shown], "games array<int>"), 100, side=2, wide=30).collect()
+    assert {r["game"]: r["linked_games"] for r in found} == {game: len(others) for game, others in linked.items()}
+
+
+def test_network_keeps_each_streamers_games_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(games, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    found = games.game_network_rank(streams(spark, [("a", "u", str(i), "Game", 1, 0) for i in range(40)]), rounds=1).collect()
+    assert [r["linked_games"] for r in found] == [39] * 40
+    lists = [table.agg(F.sum(F.size("games"))).first()[0] for table in kept if "games" in table.columns]
+    assert lists and max(lists) == 40
+
+
 def test_tag_sets_equal_plain_counts(spark):
     pick = random.Random(9)
     rows, videos = [], {}
