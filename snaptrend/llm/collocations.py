@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrend.llm.common import stored
+from snaptrend.llm.common import bits_of, stored
 from snaptrend.llm.words import byte_table, split_words, text_runs
 from snaptrend.operators.joins import broadcast_if_small
 
@@ -86,11 +86,7 @@ def frequent_bits(counts: DataFrame) -> np.ndarray:
     """The filter's bits of all phrases in ``counts``; at most ``FILTER_BITS`` / 64 rows come back for it."""
     crc = lambda text: F.crc32(text.cast("binary"))
     place = F.aggregate(F.split("phrase", " "), crc(F.col("lang")), lambda place, word: (place * _STEP + crc(word)) % FILTER_BITS)
-    bits = counts.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
-    found, table = np.zeros(FILTER_BITS // 64, dtype=np.int64), bits.toArrow()
-    found[table.column("at").to_numpy()] = table.column("bits").to_numpy()
-    return found
+    return bits_of(counts.select(place.alias("place")), FILTER_BITS)
 
 
 def _beside_extensions(shorter: DataFrame, longer: DataFrame, part: Column, name: str) -> tuple[DataFrame, DataFrame]:

@@ -27,6 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bits_of(places: DataFrame, size: int) -> np.ndarray:
+    """``size`` bits in 64-bit words, those at ``places`` (place) set; at most ``size`` / 64 rows come back for it."""
+    bits = places.groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
+    found, table = np.zeros(size // 64, dtype=np.int64), bits.toArrow()
+    found[table.column("at").to_numpy()] = table.column("bits").to_numpy()
+    return found
+
+
 def colliding_groups(entries: DataFrame, block_rows: int = BLOCK_ROWS, also: Sequence[str] = ()) -> DataFrame:
     """Nodes that share a bucket of ``entries`` (bucket, node), in groups of bounded size to be compared.
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrend.llm.common import colliding_groups, connected_components, link_groups, stored
+from snaptrend.llm.common import bits_of, colliding_groups, connected_components, link_groups, stored
 from snaptrend.operators.joins import broadcast_if_small
 
 # A power of two. Short, as one changed character costs a line up to so many shingles: a line of 100 characters
@@ -37,8 +37,14 @@ BATCH_LINES = 250
 BATCH_CHARS = 100_000
 # Lines that a task remembers, so that it signs one that stands in very many documents but rarely.
 REMEMBERED_LINES = 200_000
-# Entries of one bucket that a task holds. Of larger buckets, all lines stay candidates.
+# Entries travel packed by the first bits of their bucket, one row for each such part: rows of their own would take
+# more time than the signatures.
+PART_BITS = 14
+PACKED_ENTRIES = 400_000
+# Entries of one part that a task holds. With more, all lines of the part's largest buckets stay candidates.
 HELD_ENTRIES = 2_000_000
+# Tells compared lines by a bit for each hash value: 16 MB, however many there are.
+FILTER_BITS = 1 << 27
 # Most places of repeated lines that are broadcast; with more, places and texts are shuffled.
 SENT_PLACES = 1_000_000
 
@@ -103,22 +109,56 @@ def with_near_marks(buckets: np.ndarray, marks: np.ndarray) -> np.ndarray:
         step += 1
 
 
-def candidates(rows: list[np.ndarray], whole: int | None = None) -> list[np.ndarray]:
-    """Those of ``rows`` (bucket, node, mark, more), sorted by bucket, that have another node of a near mark in their bucket.
+def candidates(rows: Sequence[np.ndarray], whole: np.ndarray | Sequence[int] = ()) -> list[np.ndarray]:
+    """Those of ``rows`` (bucket, node, mark, more) that have another node of a near mark in their bucket, sorted by bucket.
 
-    All rows of the bucket ``whole`` stay.
+    All rows of the buckets in ``whole`` stay.
     """
-    goes_on = np.append(rows[0][1:] == rows[0][:-1], False)
-    shared = goes_on | np.append(False, goes_on[:-1])[:len(goes_on)] | (rows[0] == whole)
-    rows = [column[shared] for column in rows]
+    order = np.argsort(rows[0])
+    buckets = rows[0][order]
+    goes_on = np.append(buckets[1:] == buckets[:-1], False)
+    order = order[(goes_on | np.append(False, goes_on[:-1]))[:len(order)] | np.isin(buckets, whole)]
+    rows = [column[order] for column in rows]
     order = np.lexsort((rows[1], rows[0]))
     rows = [column[order] for column in rows]
     new = np.append(True, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1]))[:len(order)]
     rows = [column[new] for column in rows]
-    kept = with_near_marks(rows[0], np.column_stack(rows[2:]).view(np.uint64)) | (rows[0] == whole)
+    kept = with_near_marks(rows[0], np.column_stack(rows[2:]).view(np.uint64)) | np.isin(rows[0], whole)
     return [column[kept] for column in rows]
 
 
+def packed(entries: np.ndarray) -> pa.RecordBatch:
+    """A row (part, entries) for each part that the buckets of ``entries`` (bucket, node, mark, more) lie in."""
+    parts = (entries[:, 0] >> 64 - PART_BITS).astype(np.int16)
+    order = np.argsort(parts, kind="stable")
+    parts = parts[order]
+    starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
+    ends = (np.append(starts, len(parts)) * entries.itemsize * entries.shape[1]).astype(np.int32)
+    rows = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(entries[order])])
+    return pa.RecordBatch.from_arrays([pa.array(parts[starts].astype(np.int32)), rows], ["part", "entries"])
+
+
+def unpacked_candidates(batches: Iterator[pa.RecordBatch], held: int = HELD_ENTRIES) -> Iterator[list[np.ndarray]]:
+    """The ``candidates`` among all entries of packed rows, which are sorted by part."""
+    waiting, whole = np.zeros((0, 4), dtype=np.int64), np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.int64).reshape(-1, 4)
+        rows, last = np.concatenate([waiting, rows]), batch.column(0)[-1].as_py()
+        goes_on = rows[:, 0] >> 64 - PART_BITS == last
+        yield candidates(rows[~goes_on].T, whole)
+        waiting, whole = rows[goes_on], whole[whole >> 64 - PART_BITS == last]
+        if len(waiting) > held:
+            buckets, sizes = np.unique(waiting[:, 0], return_counts=True)
+            largest = np.argsort(-sizes)
+            whole = np.union1d(whole, buckets[largest[:np.searchsorted(np.cumsum(sizes[largest]), held // 2) + 1]])
+            leaving = np.isin(waiting[:, 0], whole)
+            yield list(waiting[leaving].T)
+            waiting = waiting[~leaving]
+    yield candidates(waiting.T, whole)
+
+
 def distinct_shingles(lines: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every line, line after line, and how many each has.
 
@@ -197,6 +237,18 @@ def _line_id(line: Column) -> Column:
     return F.xxhash64(line)
 
 
+def _new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, str]]]:
+    """Id and text of the lines with words in a column of texts, mostly without those that came before."""
+    seen = set()
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_TEXTS):
+            found = {line for text in batch.column(0).slice(at, BATCH_TEXTS).to_pylist() for line in (text or "").split("\n")}
+            known = {xxhash.xxh64_intdigest(line.encode(), 42): line for line in found if line and not line.isspace()}
+            yield [(node, line) for node, line in known.items() if node not in seen]
+            seen = seen if len(seen) < REMEMBERED_LINES else set()
+            seen.update(known)
+
+
 def _entries(texts: DataFrame) -> DataFrame:
     """Band keys of the lines of ``texts`` (text) that share one with a line of a near mark.
 
@@ -204,48 +256,41 @@ def _entries(texts: DataFrame) -> DataFrame:
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            for at in range(0, batch.num_rows, BATCH_TEXTS):
-                found = {line for text in batch.column(0).slice(at, BATCH_TEXTS).to_pylist() for line in (text or "").split("\n")}
-                known = {xxhash.xxh64_intdigest(line.encode(), 42): line for line in found if line and not line.isspace()}
-                new = [(node, line) for node, line in known.items() if node not in seen]
-                seen = seen if len(seen) < REMEMBERED_LINES else set()
-                seen.update(known)
-                for part in (new[i:i + BATCH_LINES] for i in range(0, len(new), BATCH_LINES)):
-                    nodes, lines = zip(*part)
-                    keys, marks = band_keys(lines)
-                    columns = [keys.ravel(), *(np.repeat(c, BANDS) for c in (np.array(nodes, dtype=np.uint64), *marks.T))]
-                    yield entries([c.view(np.int64) for c in columns])
+        waiting, n = [], 0
+        for new in _new_lines(batches):
+            for part in (new[i:i + BATCH_LINES] for i in range(0, len(new), BATCH_LINES)):
+                nodes, lines = zip(*part)
+                keys, marks = band_keys(lines)
+                own = np.column_stack([np.array(nodes, dtype=np.uint64), marks])
+                waiting.append(np.column_stack([keys.ravel(), np.repeat(own, BANDS, axis=0)]).view(np.int64))
+                n += keys.size
+            if n >= PACKED_ENTRIES:
+                yield packed(np.concatenate(waiting))
+                waiting, n = [], 0
+        if n:
+            yield packed(np.concatenate(waiting))
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, passing = [[np.zeros(0, dtype=np.int64)] * 4], None
-        for batch in batches:
-            columns = [column.to_numpy() for column in batch.columns]
-            if not batch.num_rows:
-                continue
-            last = columns[0][-1]
-            if columns[0][0] == last and last == passing:  # within a bucket that is too large to hold
-                yield entries(columns)
-                continue
-            waiting.append(columns)
-            if columns[0][0] != last:
-                rows = [np.concatenate(parts) for parts in zip(*waiting)]
-                end = np.searchsorted(rows[0], last)  # the last bucket may go on
-                yield entries(candidates([column[:end] for column in rows], passing))
-                waiting, passing = [[column[end:] for column in rows]], None
-            elif sum(len(part[0]) for part in waiting) > HELD_ENTRIES:
-                rows = [np.concatenate(parts) for parts in zip(*waiting)]
-                yield entries(candidates(rows, last))
-                waiting, passing = [[column[:0] for column in rows]], last
-        yield entries(candidates([np.concatenate(parts) for parts in zip(*waiting)], passing))
-
-    def entries(rows: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in rows], names)
+        for rows in unpacked_candidates(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in rows], names)
 
     names = ["bucket", "node", "mark", "more"]
-    schema = ", ".join(f"{name} long" for name in names)
-    return texts.mapInArrow(sign, schema).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(narrow, schema).distinct()
+    signed = texts.mapInArrow(sign, "part int, entries binary").repartition("part").sortWithinPartitions("part")
+    return signed.mapInArrow(narrow, ", ".join(f"{name} long" for name in names))
+
+
+def _lines_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Id and text (node, line) of the lines of ``texts`` (text) that are in ``nodes`` (node), and of a few others."""
+    wanted = texts.sparkSession.sparkContext.broadcast(bits_of(nodes.select(F.pmod("node", F.lit(FILTER_BITS)).alias("place")), FILTER_BITS))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for new in _new_lines(batches):
+            ids = np.array([node for node, _ in new], dtype=np.uint64).view(np.int64)
+            place = ids & FILTER_BITS - 1
+            found = np.flatnonzero(wanted.value[place >> 6] >> (place & 63) & 1)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array([new[i][1] for i in found], pa.string())], ["node", "line"])
+
+    return texts.mapInArrow(find, "node long, line string").dropDuplicates(["node"])
 
 
 def line_components(texts: DataFrame) -> DataFrame:
@@ -254,9 +299,7 @@ def line_components(texts: DataFrame) -> DataFrame:
     together = ["low", "block", "other"]
     marked = ["node", "mark", "more"]
     groups = stored(colliding_groups(_entries(texts), also=["low", *marked[1:]]).select(*together, *marked).distinct(), "line-groups")
-    wanted = stored(groups.select("node").distinct(), "compared-lines")
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select(_line_id(F.col("line")).alias("node"), "line")
-    known = lines.join(broadcast_if_small(wanted), "node").dropDuplicates(["node"])
+    known = _lines_of(texts, groups)
     return connected_components(link_groups(groups.join(known, "node").select(*together, *marked, "line"), similar_lines, together, at_once=True))
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from snaptrend.llm import line_dedup
 
@@ -46,3 +47,24 @@ def test_links_connect_the_similar_lines_of_each_group():
     group = np.searchsorted(ends, np.arange(len(lines)), side="right")
     near = [(i, j) for i in range(len(lines)) for j in range(i) if group[i] == group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
     assert near and parts(len(lines), zip(a.tolist(), b.tolist())) == parts(len(lines), near)
+
+
+def test_entries_travel_in_few_rows_and_give_the_same_candidates():
+    pick = np.random.default_rng(3)
+    entries = pick.integers(-2**63, 2**63, 400)[pick.integers(0, 400, (6000, 4)) // np.array([1, 2, 400, 400])]
+    entries[:2500, 0] = entries[0, 0]  # one bucket holds most
+    rows = pa.Table.from_batches([line_dedup.packed(part) for part in np.split(entries, 3)]).sort_by("part")
+    assert rows.num_rows <= 3 * 400
+    pairs = lambda found: {(b, n) for columns in found for b, n in zip(pa.array(columns[0]).to_pylist(), pa.array(columns[1]).to_pylist())}
+    plain = pairs([line_dedup.candidates(entries.T)])
+    assert plain and pairs(line_dedup.unpacked_candidates(rows.to_batches(max_chunksize=7))) == plain
+    few = list(line_dedup.unpacked_candidates(rows.to_batches(max_chunksize=7), held=1000))
+    assert plain <= pairs(few) <= set(zip(entries[:, 0].tolist(), entries[:, 1].tolist()))
+    assert max(len(columns[0]) for columns in few) < 2500
+
+
+def test_text_is_fetched_for_wanted_lines_only(spark):
+    texts = spark.createDataFrame([("one\ntwo\n\n \nthrée",), ("two\nfour",), (None,)], "text string")
+    wanted = texts.selectExpr("explode(split(text, '\n')) as line").where("line in ('two', 'thrée')").selectExpr("xxhash64(line) as node", "line")
+    found = line_dedup._lines_of(texts, wanted.select("node"))
+    assert sorted(found.collect()) == sorted(wanted.distinct().collect())
