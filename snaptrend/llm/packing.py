@@ -8,11 +8,13 @@ times each is used; every piece then finds its place from its length and its ran
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,35 +24,81 @@ CAPACITY = 4096
 END_ID = 1
 # Parts in which pieces of one length are ranked, so that a frequent length is not one task's work.
 RANK_PARTS = 64
-# Distinct words whose ids a Python worker remembers; later ones are remembered for their batch only.
-REMEMBERED_WORDS = 700_000
+# UTF-8 bytes of text whose words are encoded together, each distinct one once.
+RUN_BYTES = 24_000_000
 
-_words: dict[tuple, dict[str, bytes]] = {}
 
+def _knows_plain_words(tokenizer) -> bool:
+    """Whether the tokenizer ignores case, takes punctuation apart from a word, and gives words of a-z to its model as they are."""
+    apart = [token.id for part in ("word", ".") for token in tokenizer.model.tokenize(part)]
+    return tokenizer.encode("Word.", add_special_tokens=False).ids == apart
 
-def _encode(path: str, texts: list[str]) -> list[bytes]:
-    """Ids of every text as little-endian unsigned 32-bit integers.
 
-    The tokenizer drops white space and no token spans it, so a text's ids are those of its words, and each
-    distinct word is encoded once.
+def _encode(tokenizer, texts: pa.Array) -> pa.Array:
+    """Ids of every text as little-endian unsigned 32-bit integers; null counts as empty.
+
+    The tokenizer drops white space and no token spans it, so a text's ids are those of its words.
+    """
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = words.flatten().dictionary_encode()
+    distinct, plain = coded.dictionary, r"^[a-z]+$"
+    if _knows_plain_words(tokenizer):  # "The", "the" and "the," share a part, and the model alone is faster
+        apart = pc.replace_substring_regex(pc.ascii_lower(distinct), r"^([a-z]+)([.,;:!?]+)$", r"\1 \2")
+        distinct = pc.if_else(pc.match_substring_regex(distinct, r"^[A-Za-z]+[.,;:!?]*$"), apart, distinct)
+    else:
+        plain = r"^$"
+    parts = pc.split_pattern(distinct, " ")
+    distinct = parts.flatten().dictionary_encode()
+    ids, ends, tokenize = array("I"), [0], tokenizer.model.tokenize
+    for i in range(0, len(distinct.dictionary), 5000):
+        some = distinct.dictionary[i:i + 5000]
+        alone = pc.match_substring_regex(some, plain)
+        others = iter(tokenizer.encode_batch_fast(some.filter(pc.invert(alone)).to_pylist(), add_special_tokens=False))
+        for word, is_alone in zip(some.to_pylist(), alone.to_pylist()):
+            ids.extend([token.id for token in tokenize(word)] if is_alone else next(others).ids)
+            ends.append(4 * len(ids))
+    blob = pa.py_buffer(np.array(ids, dtype="<u4"))
+    each = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(np.array(ends, dtype=np.int64)), blob])
+    return _joined(words, _joined(parts, each.take(distinct.indices)).take(coded.indices))
+
+
+def _joined(lists: pa.Array, values: pa.Array) -> pa.Array:
+    """``values`` joined as ``lists`` groups them."""
+    kind = pa.LargeListArray if pa.types.is_large_list(lists.type) else pa.ListArray
+    return pc.binary_join(kind.from_arrays(lists.offsets, values), pa.scalar(b"", pa.large_binary()))
+
+
+def _runs(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of rows with about ``RUN_BYTES`` of text."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // RUN_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(texts)]
+    return ((start, end) for start, end in zip(edges, edges[1:]) if start < end)
+
+
+def cut_texts(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: int = CAPACITY,
+              end_id: int = END_ID) -> Iterator[pa.RecordBatch]:
+    """Pieces of the texts of ``batches`` (id, text), as ``token_pieces`` returns them.
+
+    Python workers outlive their tasks, and what one keeps is missing for later steps: nothing is kept here.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if (path, "tokenizer") not in _words:
-        _words[path, "tokenizer"] = Tokenizer.from_file(path)
-        _words[path, "ids"] = {"": b""}
-    tokenizer, known = _words[path, "tokenizer"], _words[path, "ids"]
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    found = {}
-    for i in range(0, len(new), 10_000):
-        some = new[i:i + 10_000]
-        found.update(zip(some, (np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-    if len(known) + len(found) <= REMEMBERED_WORDS:
-        known.update(found)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-    return [b"".join([known[w] if w in known else found[w] for w in words]) for words in split]
+    tokenizer, end, width = Tokenizer.from_file(tokenizer_path), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+    for batch in batches:
+        for first, last in _runs(batch.column(1)):
+            encoded = _encode(tokenizer, batch.column(1).slice(first, last - first))
+            for at in range(first, last, 512):
+                whole = [ids.as_py() + end for ids in encoded.slice(at - first, 512)]
+                places = [(row, start) for row, ids in enumerate(whole) for start in range(0, len(ids), width)]
+                ids = [whole[row][start:start + width] for row, start in places]
+                starts = np.array([start // 4 for _, start in places], dtype=np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array([at + row for row, _ in places], pa.int64())),
+                     pa.array((starts // capacity).astype(np.int32)), pa.array(starts),
+                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                    ["id", "piece", "start", "length", "ids"])
+            del encoded
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -60,25 +108,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     ``ids`` holds little-endian unsigned 32-bit integers. A document is its token ids and ``end_id``; only
     longer ones are cut, the last piece being the rest. Null and empty texts give one piece with the end id.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, width = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                whole = [ids + end for ids in _encode(tokenizer_path, [t or "" for t in part.column(1).to_pylist()])]
-                places = [(row, start) for row, ids in enumerate(whole) for start in range(0, len(ids), width)]
-                ids = [whole[row][start:start + width] for row, start in places]
-                starts = np.array([start // 4 for _, start in places], dtype=np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array([row for row, _ in places], pa.int64())),
-                     pa.array((starts // capacity).astype(np.int32)), pa.array(starts),
-                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["id", "piece", "start", "length", "ids"])
-
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_column)
+    pieces = narrow.mapInArrow(lambda batches: cut_texts(batches, tokenizer_path, capacity, end_id),
+                               f"id {kind}, piece int, start long, length long, ids binary")
+    return pieces.withColumnRenamed("id", id_column)
 
 
 def plan_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:

@@ -39,6 +39,18 @@ def test_pieces_hold_the_tokenizers_ids(docs):
         assert found[i] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_words_encode_as_in_their_text(spark):
+    from tokenizers import Tokenizer
+
+    # made up for the test: case, punctuation, combining marks, white space and names of special tokens
+    texts = ["The the THE, the. The!? don't DON'T I'll it's. A1b2, 3.14 x!, a,b ...", "H\u0331a h\u0331a E\u0301t \u00c9t\u00c9, \u03a3\u0391\u03a3. \u0130s",
+             "a\u00a0B\tc\x0bd\x1ce\r\nf\u2003G", "<|endoftext|> <|EndOfText|>, a<|endoftext|>b", "", " ", "\u4f60\u597d, \U0001f600!", None]
+    tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path("word_bpe_49k.json")).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {
+        i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = np.random.default_rng(4)
     lengths = [*rng.integers(1, 101, 3000).tolist(), *[25] * 2000, 100, 100]
