@@ -99,6 +99,7 @@ def cut_texts(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity:
                      pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["id", "piece", "start", "length", "ids"])
             del encoded
+    pa.default_memory_pool().release_unused()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",

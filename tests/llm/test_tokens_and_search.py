@@ -3,10 +3,12 @@
 import io
 import os
 import re
+import sys
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +53,18 @@ def test_words_encode_as_in_their_text(spark):
         i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
 
 
+def test_encoding_keeps_nothing_for_later_tasks():
+    def encode(first):
+        words = " ".join(f"w{i}" for i in range(first, first + 50_000))
+        batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([words])], ["id", "text"])
+        return sum(piece.num_rows for piece in packing.cut_texts(iter([batch]), path("word_bpe_49k.json")))
+
+    encode(0)
+    before = sys.getallocatedblocks()
+    assert encode(50_000) > 1
+    assert sys.getallocatedblocks() - before < 10_000
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = np.random.default_rng(4)
     lengths = [*rng.integers(1, 101, 3000).tolist(), *[25] * 2000, 100, 100]
