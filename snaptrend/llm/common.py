@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from snaptrend.sources.tables import table_path
 
 # Most members of a colliding set that are compared at once; larger sets are compared block by block.
 BLOCK_ROWS = 10_000
+# Most bytes of rows that go to a Python worker at once. Spark's JVM and the worker each hold such a batch whole.
+BATCH_BYTES = 4 << 20
 
 
 def corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,10 +26,25 @@ def corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below the shared folder and read back: computed once, and safe from lost executors."""
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile batches for Python hold about ``BATCH_BYTES`` at most, unless the session has a limit of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def bits_of(places: DataFrame, size: int) -> np.ndarray:
     """``size`` bits in 64-bit words, those at ``places`` (place) set; at most ``size`` / 64 rows come back for it."""
     bits = places.groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))

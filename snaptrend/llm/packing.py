@@ -24,8 +24,10 @@ CAPACITY = 4096
 END_ID = 1
 # Parts in which pieces of one length are ranked, so that a frequent length is not one task's work.
 RANK_PARTS = 64
-# UTF-8 bytes of text whose words are encoded together, each distinct one once.
-RUN_BYTES = 24_000_000
+# UTF-8 bytes of text that are encoded together.
+RUN_BYTES = 4_000_000
+# Distinct words whose ids a task remembers at a time.
+KNOWN_WORDS = 600_000
 
 
 def _knows_plain_words(tokenizer) -> bool:
@@ -34,31 +36,55 @@ def _knows_plain_words(tokenizer) -> bool:
     return tokenizer.encode("Word.", add_special_tokens=False).ids == apart
 
 
-def _encode(tokenizer, texts: pa.Array) -> pa.Array:
+class _Words:
+    """Ids of words, each encoded when it is first met. Words and ids are Arrow arrays: Python objects would take several times the memory."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.knows_plain_words = tokenizer, _knows_plain_words(tokenizer)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct ``words``, each word's as little-endian unsigned 32-bit integers."""
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        if len(self.words) + len(new) > KNOWN_WORDS and len(self.words):
+            self._forget()
+            return self.ids_of(words)
+        places = pc.fill_null(at, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[places < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self._encoded(new)])
+        return self.ids.take(pa.array(places))
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        ids, ends, tokenize = array("I"), [0], self.tokenizer.model.tokenize
+        for i in range(0, len(words), 5000):
+            some = words[i:i + 5000]
+            alone = pc.match_substring_regex(some, r"^[a-z]+$" if self.knows_plain_words else r"^$")
+            others = iter(self.tokenizer.encode_batch_fast(some.filter(pc.invert(alone)).to_pylist(), add_special_tokens=False))
+            for word, is_alone in zip(some.to_pylist(), alone.to_pylist()):
+                ids.extend([token.id for token in tokenize(word)] if is_alone else next(others).ids)
+                ends.append(4 * len(ids))
+        blob = pa.py_buffer(np.array(ids, dtype="<u4"))
+        return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(np.array(ends, dtype=np.int64)), blob])
+
+
+def _encode(known: _Words, texts: pa.Array) -> pa.Array:
     """Ids of every text as little-endian unsigned 32-bit integers; null counts as empty.
 
     The tokenizer drops white space and no token spans it, so a text's ids are those of its words.
     """
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    distinct, plain = coded.dictionary, r"^[a-z]+$"
-    if _knows_plain_words(tokenizer):  # "The", "the" and "the," share a part, and the model alone is faster
+    distinct = coded.dictionary
+    if known.knows_plain_words:  # "The", "the" and "the," share a part, and the model alone is faster
         apart = pc.replace_substring_regex(pc.ascii_lower(distinct), r"^([a-z]+)([.,;:!?]+)$", r"\1 \2")
         distinct = pc.if_else(pc.match_substring_regex(distinct, r"^[A-Za-z]+[.,;:!?]*$"), apart, distinct)
-    else:
-        plain = r"^$"
     parts = pc.split_pattern(distinct, " ")
     distinct = parts.flatten().dictionary_encode()
-    ids, ends, tokenize = array("I"), [0], tokenizer.model.tokenize
-    for i in range(0, len(distinct.dictionary), 5000):
-        some = distinct.dictionary[i:i + 5000]
-        alone = pc.match_substring_regex(some, plain)
-        others = iter(tokenizer.encode_batch_fast(some.filter(pc.invert(alone)).to_pylist(), add_special_tokens=False))
-        for word, is_alone in zip(some.to_pylist(), alone.to_pylist()):
-            ids.extend([token.id for token in tokenize(word)] if is_alone else next(others).ids)
-            ends.append(4 * len(ids))
-    blob = pa.py_buffer(np.array(ids, dtype="<u4"))
-    each = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(np.array(ends, dtype=np.int64)), blob])
+    each = known.ids_of(distinct.dictionary)
     return _joined(words, _joined(parts, each.take(distinct.indices)).take(coded.indices))
 
 
@@ -84,10 +110,10 @@ def cut_texts(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity:
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, end, width = Tokenizer.from_file(tokenizer_path), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+    known, end, width = _Words(Tokenizer.from_file(tokenizer_path)), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
     for batch in batches:
         for first, last in _runs(batch.column(1)):
-            encoded = _encode(tokenizer, batch.column(1).slice(first, last - first))
+            encoded = _encode(known, batch.column(1).slice(first, last - first))
             for at in range(first, last, 512):
                 whole = [ids.as_py() + end for ids in encoded.slice(at - first, 512)]
                 places = [(row, start) for row, ids in enumerate(whole) for start in range(0, len(ids), width)]

@@ -65,6 +65,37 @@ def test_encoding_keeps_nothing_for_later_tasks():
     assert sys.getallocatedblocks() - before < 10_000
 
 
+def test_a_full_table_of_words_changes_no_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 4)
+    monkeypatch.setattr(packing, "RUN_BYTES", 20)
+    texts = ["one two three", "two four, Four", "a b c d e f g h", None, "one a two", "", "One: 3.14 x!"] * 2
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(i, i + 7)), pa.array(texts[i:i + 7])], ["id", "text"]) for i in (0, 7)]
+    tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
+    found = [np.frombuffer(ids, "<u4").tolist() for piece in packing.cut_texts(iter(batches), path("word_bpe_49k.json")) for ids in piece.column("ids").to_pylist()]
+    assert found == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+
+
+def test_encoding_takes_little_memory_beside_the_texts():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(["some words of a text, " * 500] * 2000)], ["id", "text"])
+    before = pa.total_allocated_bytes()
+    most = max(pa.total_allocated_bytes() for _ in packing.cut_texts(iter([batch]), path("word_bpe_49k.json")))
+    assert most - before < batch.nbytes / 2
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    texts = spark.range(0, 300, 1, 1).selectExpr("repeat('text ', 20000) as text")
+    found = stored(texts.mapInArrow(sizes, "n long, size long"), "sizes").collect()
+    assert sum(r["n"] for r in found) == 300
+    assert max(r["size"] for r in found) < 5 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = np.random.default_rng(4)
     lengths = [*rng.integers(1, 101, 3000).tolist(), *[25] * 2000, 100, 100]
